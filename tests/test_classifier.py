@@ -76,7 +76,8 @@ def test_tracker_training_and_predictions(spark, sf001, tmp_path):
     assert M.model_exists(path)
     preds = CJ.predict_descriptions_model(spark, sf001, model_path=path, threshold=0.3)
     r = preds.first()
-    conf = [r[c] for c in preds.columns if c.endswith("_confidence")]
+    conf = [r[c] for c in preds.columns
+            if c.endswith("_confidence") and c not in ("max_confidence", "avg_confidence")]
     dec = [r[c] for c in preds.columns if c.endswith("_predicted")]
     assert all(0 <= c <= 1 for c in conf)
     assert dec == [1 if c > 0.3 else 0 for c in conf]
