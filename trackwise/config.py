@@ -131,3 +131,20 @@ TRACKER_COLUMN_OVERRIDES: dict[str, str] = {
 def tracker_column(heading: str) -> str:
     """Column of the tracker table that holds a heading's cells."""
     return TRACKER_COLUMN_OVERRIDES.get(heading, label_slug(heading))
+
+
+# Column layout of a tracker export (sheet 'Data' from column D, or CSV).
+TRACKER_SCHEMA = (
+    "entry_id bigint, deal_id bigint, snapshot string, sheet_row int, description string, "
+    "organization string, type string, activity string, industry string, country string, "
+    "region string, telecoms_operator string, alternative_service_provider string, vendor string, "
+    "other_partners string, other_partner_type string, main_network_type string, "
+    "deal_structure string, value_usd_m double, deal_date date, private_5g string, "
+    "private_lte string, cbrs string, multefire string, network_slicing string, "
+    "fixed_wireless_access_fwa string, iot string, enterprise_workforce string, "
+    "edge_computing string, slice string, ai string, other string, technology string, "
+    "use_cases string, additional_technologies string")
+
+
+def schema_names(ddl: str) -> list[str]:
+    return [part.strip().split(" ", 1)[0] for part in ddl.split(",")]

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trackwise.session import ship_package
+
 REPLY_TYPE = T.StructType([
     T.StructField("reply_text", T.StringType()),
     T.StructField("error_message", T.StringType()),
@@ -78,6 +80,7 @@ def map_prompts(df: DataFrame, prompt_col: str, client_factory: Callable[[], Mod
     ``concurrency`` spreads the rows over that many partitions first, which
     bounds how many calls run at the same time across the cluster.
     """
+    ship_package(df.sparkSession)
     staged = df.repartition(concurrency) if concurrency else df
     raw = prompt_udf(client_factory, delay_s)(F.col(prompt_col))
     return staged.withColumn("_raw_reply", raw).withColumn(

@@ -21,7 +21,7 @@ from trackwise.operators import triage as TR
 from trackwise.operators.client_map import ModelClient, prompt_udf, as_reply, map_prompts
 from trackwise.operators.prepare import drop_blank_text
 from trackwise.plans.articles import render_article_prompts
-from trackwise.session import new_run_dir
+from trackwise.session import new_run_dir, ship_package
 from trackwise.sources.tables import load_table
 
 
@@ -34,6 +34,7 @@ def enrich_live(articles: DataFrame, client_factory: Callable[[], ModelClient],
     Short rows make no call; a verdict other than a clean 'Y' makes no
     summary call. The plan is one linear chain, so each prompt is sent once.
     """
+    ship_package(articles.sparkSession)
     text = TR.content_column(articles)
     TR.check_no_clash(articles)
     content = col_of(text)

@@ -60,3 +60,33 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work folder for one run of one job."""
     return f"{work_dir(spark)}/{_WORK_SUBDIR}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``trackwise`` importable in executors' Python workers, once per session.
+
+    Operators that run Python on executors (workbook decoding, model-client
+    calls, subword encoding) reference this package's helpers. On a cluster
+    the package is not installed on the workers, so a zip of it is built on
+    the driver and registered with ``addPyFile``; Spark distributes it.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="trackwise-pkg-")
+    archive = os.path.join(folder, "trackwise.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
