@@ -114,19 +114,31 @@ def apply_outcomes(df: DataFrame, content: Column, evaluation: Column, summary:
                              F.col(STATE_COL))
 
 
+REPLY_ID_COLUMNS = ("_evaluate_reply_id", "_summarize_reply_id")
+
+
 def enrich_from_replies(articles: DataFrame, by_article: DataFrame,
-                        taxonomy: Mapping[str, Sequence[str]] = C.TECH_TAXONOMY) -> DataFrame:
+                        taxonomy: Mapping[str, Sequence[str]] = C.TECH_TAXONOMY,
+                        with_reply_ids: bool = False) -> DataFrame:
     """Every article row with its outcome from recorded replies.
 
     ``by_article`` has one row per article_id with ``evaluate`` and
     ``summarize`` reply structs (see ``replies_by_article``). Each article row
     is kept, repeated rows included; pending rows keep state 'pending'.
+    ``with_reply_ids`` also keeps the ids of the effective replies used, so
+    a stored table can later tell which rows a new reply changes.
     """
     text = content_column(articles)
     check_no_clash(articles)
     joined = articles.join(by_article, "article_id", "left")
+    keep = list(articles.columns)
+    if with_reply_ids:
+        joined = joined.withColumns({
+            REPLY_ID_COLUMNS[0]: F.col("evaluate").getField("reply_id"),
+            REPLY_ID_COLUMNS[1]: F.col("summarize").getField("reply_id")})
+        keep += list(REPLY_ID_COLUMNS)
     return apply_outcomes(joined, col_of(text), F.col("evaluate"), F.col("summarize"), taxonomy,
-                          keep=articles.columns)
+                          keep=keep)
 
 
 def finished(enriched: DataFrame) -> DataFrame:

@@ -81,6 +81,37 @@ def enriched_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.finished(enriched_with_state(spark, data_dir))
 
 
+ENRICHED_BUCKETS = 64
+RESULT_COLUMNS = ["article_id", "content", "headline", "outlet", "url", "lang", "published_at",
+                  "fetched_at", *TR.RESULT_COLUMNS]
+
+
+def write_enriched(articles: DataFrame, replies: DataFrame, base: str,
+                   buckets: int = ENRICHED_BUCKETS) -> None:
+    """Write ``base/enriched`` (bucketed by article id) and ``base/pending``.
+
+    The enriched table keeps the ids of the effective replies behind each
+    row, and is partitioned by a hash bucket of the article id, so a later
+    incremental run can rewrite just the buckets it changes.
+    """
+    from trackwise.streaming.state import BUCKET, bucket_of
+    staged = TR.enrich_from_replies(articles, RP.replies_by_article(replies),
+                                    with_reply_ids=True).persist()
+    try:
+        (TR.finished(staged).withColumn(BUCKET, bucket_of("article_id", buckets))
+         .write.partitionBy(BUCKET).parquet(f"{base}/enriched"))
+        (staged.filter(F.col(TR.STATE_COL) == "pending")
+         .select("article_id", F.col(TR.NEXT_CALL_COL).alias("next_call")).distinct()
+         .write.parquet(f"{base}/pending"))
+    finally:
+        staged.unpersist()
+
+
+def read_enriched_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored enriched articles with the result columns only."""
+    return spark.read.parquet(f"{base}/enriched").select(*RESULT_COLUMNS)
+
+
 def enrich_articles_replayed(spark: SparkSession, data_dir: str, out_dir: str | None = None
                              ) -> DataFrame:
     """Triage every article from recorded replies and write the results.
@@ -90,15 +121,8 @@ def enrich_articles_replayed(spark: SparkSession, data_dir: str, out_dir: str |
     need) under ``out_dir``; returns the enriched table as written.
     """
     base = out_dir or new_run_dir(spark, "enriched-articles")
-    staged = enriched_with_state(spark, data_dir).persist()
-    try:
-        TR.finished(staged).write.parquet(f"{base}/enriched")
-        (staged.filter(F.col(TR.STATE_COL) == "pending")
-         .select("article_id", F.col(TR.NEXT_CALL_COL).alias("next_call")).distinct()
-         .write.parquet(f"{base}/pending"))
-    finally:
-        staged.unpersist()
-    return spark.read.parquet(f"{base}/enriched")
+    write_enriched(_articles(spark, data_dir), _replies(spark, data_dir), base)
+    return read_enriched_table(spark, base)
 
 
 def pending_triage_articles(spark: SparkSession, data_dir: str) -> DataFrame:

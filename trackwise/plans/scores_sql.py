@@ -121,20 +121,22 @@ LATEST_SCORE_PER_ROW_SQL = (
 
 # --------------------------------------------------------------------------- metrics
 
-_TRUTH_JOIN = (
-    f"(SELECT s.run_id, p.* FROM (SELECT DISTINCT run_id, row_id, logits FROM model_scores "
+_TRUTH = (
+    f"WITH p AS MATERIALIZED ({prepared_tracker_sql()}), "
+    f"s AS MATERIALIZED (SELECT DISTINCT run_id, row_id, logits FROM model_scores "
     f"WHERE target = 'tracker' AND logits IS NOT NULL AND len(logits) = {N} "
-    f"AND run_id IN (SELECT run_id FROM model_runs)) s JOIN ({prepared_tracker_sql()}) p "
-    f"ON s.row_id = p.entry_id) t JOIN (SELECT DISTINCT run_id, row_id, logits FROM model_scores "
-    f"WHERE target = 'tracker') l ON l.run_id = t.run_id AND l.row_id = t.entry_id")
+    f"AND run_id IN (SELECT run_id FROM model_runs)), "
+    f"long AS MATERIALIZED (" + " UNION ALL ".join(
+        f"SELECT s.run_id, s.row_id, {i} AS o, {lit(lb)} AS label, {sigmoid(f'logits[{i + 1}]')} AS c, "
+        f"p.{q(label_slug(lb) + '_label')} AS t FROM s JOIN p ON s.row_id = p.entry_id"
+        for i, lb in enumerate(LABELS)) + ")")
 
 
-def _confusion(i: int, lb: str, threshold: str = "0.5") -> str:
-    p = _pred(i, threshold)
-    t = q(label_slug(lb) + "_label")
-    return (f"count(*) FILTER (WHERE {p} = 1 AND {t} = 1) AS tp, "
-            f"count(*) FILTER (WHERE {p} = 1 AND {t} = 0) AS fp, "
-            f"count(*) FILTER (WHERE {p} = 0 AND {t} = 1) AS fn")
+def _counts(threshold: str = "0.5") -> str:
+    p = f"(NOT isnan(c) AND c > {threshold})"
+    return (f"count(*) FILTER (WHERE {p} AND t = 1) AS tp, "
+            f"count(*) FILTER (WHERE {p} AND t = 0) AS fp, "
+            f"count(*) FILTER (WHERE NOT {p} AND t = 1) AS fn")
 
 
 def _prf(tp: str = "tp", fp: str = "fp", fn: str = "fn") -> str:
@@ -145,28 +147,29 @@ def _prf(tp: str = "tp", fp: str = "fp", fn: str = "fn") -> str:
 
 
 COMPARE_RUN_METRICS_SQL = (
-    "SELECT run_id, label, rows, tp, fp, fn, " + _prf() + " FROM (" + " UNION ALL ".join(
-        f"SELECT t.run_id, {lit(lb)} AS label, count(*) AS rows, {_confusion(i, lb)} "
-        f"FROM {_TRUTH_JOIN} GROUP BY t.run_id" for i, lb in enumerate(LABELS)) + ")")
+    f"{_TRUTH} SELECT run_id, label, rows, tp, fp, fn, {_prf()} FROM (SELECT run_id, label, "
+    f"count(*) AS rows, {_counts()} FROM long GROUP BY run_id, label)")
 
-THRESHOLD_SWEEP_SQL = (
-    "SELECT threshold, label, tp, fp, fn, " + _prf() + " FROM (" + " UNION ALL ".join(
-        f"SELECT {th}::DOUBLE AS threshold, {lit(lb)} AS label, {_confusion(i, lb, str(th))} "
-        f"FROM {_TRUTH_JOIN} WHERE t.run_id = {lit(RUN)}"
-        for th in [round(0.05 * k, 2) for k in range(1, 20)] for i, lb in enumerate(LABELS)) + ")")
+_THRESHOLDS = "[" + ", ".join(str(round(0.05 * k, 2)) for k in range(1, 20)) + "]"
+_P_TH = "(NOT isnan(c) AND c > th)"
 
-_PER = " UNION ALL ".join(
-    f"SELECT {i} AS o, {lit(lb)} AS label, {_confusion(i, lb)} FROM {_TRUTH_JOIN} "
-    f"WHERE t.run_id = {lit(RUN)}" for i, lb in enumerate(LABELS))
-_EXACT = " AND ".join(f"{_pred(i)} = {q(label_slug(lb) + '_label')}" for i, lb in enumerate(LABELS))
+THRESHOLD_SWEEP_SQL = (
+    f"{_TRUTH} SELECT th::DOUBLE AS threshold, label, tp, fp, fn, {_prf()} FROM (SELECT th, label, "
+    f"count(*) FILTER (WHERE {_P_TH} AND t = 1) AS tp, "
+    f"count(*) FILTER (WHERE {_P_TH} AND t = 0) AS fp, "
+    f"count(*) FILTER (WHERE NOT {_P_TH} AND t = 1) AS fn "
+    f"FROM long, (SELECT unnest({_THRESHOLDS}) AS th) WHERE run_id = {lit(RUN)} GROUP BY th, label)")
 
 EVALUATE_RUN_SCORES_SQL = (
-    f"WITH per AS (SELECT o, label, {_prf()} FROM ({_PER})), "
-    f"ex AS (SELECT CASE WHEN count(*) = 0 THEN 0.0 ELSE count(*) FILTER (WHERE {_EXACT}) / count(*) "
-    f"END AS v FROM {_TRUTH_JOIN} WHERE t.run_id = {lit(RUN)}) "
-    f"SELECT 'macro_precision' AS metric, avg(precision) AS value FROM per "
-    f"UNION ALL SELECT 'macro_recall', avg(recall) FROM per "
-    f"UNION ALL SELECT 'macro_f1', avg(f1) FROM per "
+    f"{_TRUTH}, per AS (SELECT o, label, {_prf()} FROM (SELECT o, label, {_counts()} FROM long "
+    f"WHERE run_id = {lit(RUN)} GROUP BY o, label)), "
+    f"rowwise AS (SELECT row_id, bool_and((NOT isnan(c) AND c > 0.5) = (t = 1)) AS ok FROM long "
+    f"WHERE run_id = {lit(RUN)} GROUP BY row_id), "
+    f"ex AS (SELECT CASE WHEN count(*) = 0 THEN 0.0 ELSE count(*) FILTER (WHERE ok) / count(*) END "
+    f"AS v FROM rowwise) "
+    f"SELECT 'macro_precision' AS metric, coalesce(sum(precision) / {N}, 0.0) AS value FROM per "
+    f"UNION ALL SELECT 'macro_recall', coalesce(sum(recall) / {N}, 0.0) FROM per "
+    f"UNION ALL SELECT 'macro_f1', coalesce(sum(f1) / {N}, 0.0) FROM per "
     f"UNION ALL SELECT 'exact_match_accuracy', v FROM ex "
     f"UNION ALL SELECT label || '_precision', precision FROM per "
     f"UNION ALL SELECT label || '_recall', recall FROM per "

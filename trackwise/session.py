@@ -11,7 +11,8 @@ _WORK_SUBDIR = "trackwise"
 
 
 def build_session(app_name: str = "trackwise", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = "8g"
+                  ) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     AQE coalesces the many small shuffle partitions of the reports and splits
@@ -31,6 +32,9 @@ def build_session(app_name: str = "trackwise", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local mode: the only heap).
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
