@@ -114,13 +114,17 @@ def fit_features(train: DataFrame, labels: Sequence[str] = LABELS, text_col: str
 
 
 def fit_heads(features: TrainingFeatures, settings: Sequence[tuple[float, int]],
-              parallelism: int = 4) -> list[dict[int, object]]:
+              parallelism: int | None = None) -> list[dict[int, object]]:
     """One logistic regression per (setting, non-constant label).
 
     Every fit is its own Spark job over the cached feature rows; a bounded
-    thread pool keeps a few of them in flight at once.
+    thread pool keeps several in flight at once (by default twice the
+    cluster's default parallelism, at most 24), since one small fit is
+    bound by job latency and cannot keep the cores busy.
     """
     tasks = [(k, i) for k in range(len(settings)) for i in features.to_fit]
+    if parallelism is None:
+        parallelism = min(24, 2 * features.rows.sparkSession.sparkContext.defaultParallelism)
 
     def fit(task: tuple[int, int]):
         k, i = task
@@ -151,7 +155,7 @@ def train_multilabel(train: DataFrame, labels: Sequence[str] = LABELS, reg_param
                      max_iter: int = 50, text_col: str = "text", labels_col: str = "labels",
                      max_tokens: int = 512, num_features: int = DEFAULT_FEATURES,
                      groups: Mapping[str, Sequence[str]] = TICK_GROUPS,
-                     parallelism: int = 4) -> PresenceModel:
+                     parallelism: int | None = None) -> PresenceModel:
     """Fit one logistic regression per label on the training rows.
 
     ``train`` holds ``text`` and an ordered ``array<double>`` of 0/1 labels.
@@ -180,6 +184,20 @@ def score_texts(df: DataFrame, model: PresenceModel | None, text_col: str = "des
     return out.select(*keep, F.array(*probs).alias(scores_col))
 
 
+def score_features(features_df: DataFrame, heads: dict[int, object], labels: Sequence[str],
+                   constants: dict[str, float | None], scores_col: str = "scores") -> DataFrame:
+    """Scores from already featurized rows (``_features``) with one candidate's heads."""
+    out = PipelineModel([heads[i] for i in sorted(heads)]).transform(features_df) if heads \
+        else features_df
+    probs = []
+    for i, label in enumerate(labels):
+        const = constants.get(label)
+        probs.append(F.lit(float(const)) if const is not None
+                     else vector_to_array(F.col(f"_prob{i}"))[1])
+    keep = [c for c in features_df.columns if not c.startswith("_prob") and c != FEATURES]
+    return out.select(*[F.col(f"`{c}`") for c in keep], F.array(*probs).alias(scores_col))
+
+
 def save_model(model: PresenceModel, path: str) -> str:
     """Persist the pipeline and a JSON record of labels, tick groups and settings."""
     model.pipeline.write().overwrite().save(f"{path}/pipeline")

@@ -51,22 +51,29 @@ def macro_f1(scored: DataFrame, labels: Sequence[str], threshold: float = 0.5) -
 def tune(train: DataFrame, val: DataFrame, labels: Sequence[str] = LABELS,
          candidates: Sequence[tuple[float, int]] = CANDIDATES
          ) -> tuple[M.PresenceModel, list[tuple[int, float, int, float]]]:
-    """Fit every candidate; keep the best validation macro F1, the earliest on ties."""
+    """Fit every candidate; keep the best validation macro F1, the earliest on ties.
+
+    Features are fitted once on the training rows and the validation rows
+    are featurized once; each candidate then only adds its per-label heads.
+    """
     features = M.fit_features(train, labels)
+    val_features = features.featurizer.transform(
+        val.withColumn(M.MODEL_TEXT, F.col("text").cast("string"))).select(
+        "labels", M.FEATURES).cache()
     try:
         heads = M.fit_heads(features, list(candidates))
+        history: list[tuple[int, float, int, float]] = []
+        best_k, best_f1 = 0, -1.0
+        for k, head in enumerate(heads):
+            scored = M.score_features(val_features, head, labels, features.constants)
+            f1 = macro_f1(scored, labels)
+            history.append((k + 1, candidates[k][0], candidates[k][1], f1))
+            if f1 > best_f1:
+                best_k, best_f1 = k, f1
     finally:
         features.rows.unpersist()
-    history: list[tuple[int, float, int, float]] = []
-    best: M.PresenceModel | None = None
-    best_f1 = -1.0
-    for k, (setting, head) in enumerate(zip(candidates, heads), start=1):
-        model = M.assemble(features, head, setting)
-        f1 = macro_f1(M.score_texts(val, model, "text"), labels)
-        history.append((k, setting[0], setting[1], f1))
-        if f1 > best_f1:
-            best, best_f1 = model, f1
-    assert best is not None
+        val_features.unpersist()
+    best = M.assemble(features, heads[best_k], candidates[best_k])
     return best, history
 
 
