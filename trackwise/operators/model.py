@@ -119,12 +119,12 @@ def fit_heads(features: TrainingFeatures, settings: Sequence[tuple[float, int]],
 
     Every fit is its own Spark job over the cached feature rows; a bounded
     thread pool keeps several in flight at once (by default twice the
-    cluster's default parallelism, at most 24), since one small fit is
+    cluster's default parallelism, at most 16), since one small fit is
     bound by job latency and cannot keep the cores busy.
     """
     tasks = [(k, i) for k in range(len(settings)) for i in features.to_fit]
     if parallelism is None:
-        parallelism = min(24, 2 * features.rows.sparkSession.sparkContext.defaultParallelism)
+        parallelism = min(16, 2 * features.rows.sparkSession.sparkContext.defaultParallelism)
 
     def fit(task: tuple[int, int]):
         k, i = task
