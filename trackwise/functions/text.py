@@ -55,9 +55,26 @@ def whole_word_pattern(keywords: Iterable[str]) -> str:
     A keyword counts only when it is neither preceded nor followed by a
     Unicode letter, digit or underscore, which is what Python's Unicode
     ``\\b`` means; look-arounds keep Java from using its ASCII-only ``\\b``.
+    The look-ahead for the keywords' possible first characters comes first:
+    it changes no match, but lets most text positions fail on one character
+    check instead of a look-behind plus every alternative.
     """
+    keywords = list(keywords)
     alternation = "|".join(java_literal(k) for k in keywords)
-    return rf"(?iu)(?<![\p{{L}}\p{{N}}_])(?:{alternation})(?![\p{{L}}\p{{N}}_])"
+    firsts = sorted({k[0] for k in keywords if k})
+    guard = ("(?=[" + "".join(f"\\x{{{ord(c):x}}}" for c in firsts) + "])"
+             if firsts and all(keywords) else "")
+    return rf"(?iu){guard}(?<![\p{{L}}\p{{N}}_])(?:{alternation})(?![\p{{L}}\p{{N}}_])"
+
+
+def bind_once(value: Column, body) -> Column:
+    """``body(v)`` where ``v`` is ``value`` evaluated once per row.
+
+    A Column used several times inside one expression is evaluated each time
+    it appears; passing it through a one-element array and a lambda binds it
+    to a variable, so an expensive value (a regex scan) runs once.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def clip_for_display(c: str | Column, n: int, suffix: str = "...") -> Column:

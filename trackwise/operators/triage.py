@@ -211,31 +211,44 @@ def rule_verdict(content: str | Column,
     on ties); the first matching news type wins; the reason names the step
     that decided.
     """
+    from trackwise.functions.text import bind_once
     text = col_of(content)
-    names = list(topics)
-    counts = [_hits(text, topics[n]) for n in names]
-    best = F.lit(None).cast("string")
-    best_n = F.lit(0)
-    for name, n in zip(names, counts):
-        better = n > best_n
-        best = F.when(better, F.lit(name)).otherwise(best)
-        best_n = F.greatest(best_n, n)
-    news_type = F.lit(None).cast("string")
-    for name in reversed(list(news)):
-        news_type = F.when(_has(text, news[name]), F.lit(name)).otherwise(news_type)
-    excluded = _has(text, exclusions)
-    relevant = best.isNotNull() & news_type.isNotNull() & ~excluded
-    reason = (F.when(best.isNull(), F.lit("No topic keyword found."))
-              .when(news_type.isNull(), F.concat(F.lit("About "), best,
-                                                 F.lit(" but reports no recognised news type.")))
-              .when(excluded, F.lit("Reads as opinion, research, speculation or promotion."))
-              .otherwise(F.concat(F.lit("Reports "), news_type, F.lit(" on "), best, F.lit("."))))
-    return F.struct(
-        F.when(relevant, F.lit("Y")).otherwise(F.lit("N")).alias("relevant"),
-        F.when(relevant, best).otherwise(F.lit(C.NOT_APPLICABLE)).alias("topic_category"),
-        F.when(relevant, news_type).otherwise(F.lit(C.NOT_APPLICABLE)).alias("news_category"),
-        reason.alias("reason"),
-    )
+    names, kinds = list(topics), list(news)
+    # Every keyword scan runs once per row; the rest only reads its result.
+    signals = F.struct(F.array(*[_hits(text, topics[n]) for n in names]).alias("hits"),
+                       F.array(*[_has(text, news[n]) for n in kinds]).alias("news"),
+                       _has(text, exclusions).alias("excluded"))
+
+    def decide(s: Column) -> Column:
+        best = F.lit(None).cast("string")
+        best_n = F.lit(0)
+        for i, name in enumerate(names):
+            n = s["hits"][i]
+            best = F.when(n > best_n, F.lit(name)).otherwise(best)
+            best_n = F.greatest(best_n, n)
+        news_type = F.lit(None).cast("string")
+        for j in reversed(range(len(kinds))):
+            news_type = F.when(s["news"][j], F.lit(kinds[j])).otherwise(news_type)
+        return F.struct(best.alias("best"), news_type.alias("news_type"),
+                        s["excluded"].alias("excluded"))
+
+    def verdict(d: Column) -> Column:
+        best, news_type, excluded = d["best"], d["news_type"], d["excluded"]
+        relevant = best.isNotNull() & news_type.isNotNull() & ~excluded
+        reason = (F.when(best.isNull(), F.lit("No topic keyword found."))
+                  .when(news_type.isNull(), F.concat(F.lit("About "), best,
+                                                     F.lit(" but reports no recognised news type.")))
+                  .when(excluded, F.lit("Reads as opinion, research, speculation or promotion."))
+                  .otherwise(F.concat(F.lit("Reports "), news_type, F.lit(" on "), best,
+                                      F.lit("."))))
+        return F.struct(
+            F.when(relevant, F.lit("Y")).otherwise(F.lit("N")).alias("relevant"),
+            F.when(relevant, best).otherwise(F.lit(C.NOT_APPLICABLE)).alias("topic_category"),
+            F.when(relevant, news_type).otherwise(F.lit(C.NOT_APPLICABLE)).alias("news_category"),
+            reason.alias("reason"),
+        )
+
+    return bind_once(bind_once(signals, decide), verdict)
 
 
 def extractive_summary(content: str | Column, max_words: int = 100,
@@ -249,7 +262,7 @@ def extractive_summary(content: str | Column, max_words: int = 100,
     kept and put back in source order. A top sentence longer than the budget
     is cut at it. No sentence left gives ''.
     """
-    from trackwise.functions.text import whole_word_pattern
+    from trackwise.functions.text import bind_once, whole_word_pattern
     focus = list(focus) if focus is not None else [k for ks in TOPIC_LEXICON.values() for k in ks]
     focus_re = F.lit(whole_word_pattern(focus))
     promo_re = whole_word_pattern(promotion)
@@ -261,31 +274,42 @@ def extractive_summary(content: str | Column, max_words: int = 100,
         F.size(F.split(s, r"\s+")).alias("words"),
         F.size(F.regexp_extract_all(s, focus_re, 0)).alias("focus"),
         s.rlike(promo_re).alias("promo")))
+    budget = F.lit(max_words)
+    start = F.struct(F.lit(0).alias("total"), F.lit(False).alias("stop"),
+                     F.array().cast("array<struct<pos:int,text:string>>")
+                     .alias("taken"))
+
+    def pick(ranked: Column) -> Column:
+        picked = F.aggregate(ranked, start, lambda acc, x: F.when(
+            acc["stop"] | (acc["total"] + x["words"] > budget),
+            F.struct(acc["total"].alias("total"), F.lit(True).alias("stop"),
+                     acc["taken"].alias("taken")))
+            .otherwise(F.struct((acc["total"] + x["words"]).alias("total"),
+                                F.lit(False).alias("stop"),
+                                F.concat(acc["taken"], F.array(F.struct(x["pos"].alias("pos"),
+                                                                        x["text"].alias("text"))))
+                                .alias("taken"))))
+        return F.struct(F.size(ranked).alias("n"),
+                        F.get(ranked, 0)["text"].alias("top"),
+                        picked["taken"].alias("taken"))
+
+    def render(p: Column) -> Column:
+        taken = p["taken"]
+        cut_top = F.array_join(F.slice(F.split(p["top"], r"\s+"), 1, max_words), " ")
+        in_order = F.array_sort(taken, lambda a, b: F.when(a["pos"] < b["pos"], F.lit(-1))
+                                .when(a["pos"] > b["pos"], F.lit(1)).otherwise(F.lit(0)))
+        joined = F.array_join(F.transform(in_order, lambda x: x["text"]), " ")
+        return (F.when(p["n"] == 0, F.lit(""))
+                .when(F.size(taken) == 0, cut_top)
+                .otherwise(joined))
+
+    # The ranked sentences and the picked ones are each built once per row.
     kept = F.filter(sentences, lambda x: ~x["promo"])
     ranked = F.array_sort(kept, lambda a, b: (
         F.when(a["focus"] > b["focus"], F.lit(-1)).when(a["focus"] < b["focus"], F.lit(1))
         .when(a["pos"] < b["pos"], F.lit(-1)).when(a["pos"] > b["pos"], F.lit(1))
         .otherwise(F.lit(0))))
-    budget = F.lit(max_words)
-    start = F.struct(F.lit(0).alias("total"), F.lit(False).alias("stop"),
-                     F.array().cast("array<struct<pos:int,text:string>>")
-                     .alias("taken"))
-    picked = F.aggregate(ranked, start, lambda acc, x: F.when(
-        acc["stop"] | (acc["total"] + x["words"] > budget),
-        F.struct(acc["total"].alias("total"), F.lit(True).alias("stop"), acc["taken"].alias("taken")))
-        .otherwise(F.struct((acc["total"] + x["words"]).alias("total"), F.lit(False).alias("stop"),
-                            F.concat(acc["taken"], F.array(F.struct(x["pos"].alias("pos"),
-                                                                    x["text"].alias("text"))))
-                            .alias("taken"))))
-    taken = picked["taken"]
-    top = F.element_at(ranked, 1)
-    cut_top = F.array_join(F.slice(F.split(top["text"], r"\s+"), 1, max_words), " ")
-    in_order = F.array_sort(taken, lambda a, b: F.when(a["pos"] < b["pos"], F.lit(-1))
-                            .when(a["pos"] > b["pos"], F.lit(1)).otherwise(F.lit(0)))
-    joined = F.array_join(F.transform(in_order, lambda x: x["text"]), " ")
-    return (F.when(F.size(ranked) == 0, F.lit(""))
-            .when(F.size(taken) == 0, cut_top)
-            .otherwise(joined))
+    return bind_once(bind_once(ranked, pick), render)
 
 
 def enrich_by_rules(articles: DataFrame, max_words: int = 100,
