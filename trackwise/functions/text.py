@@ -77,6 +77,11 @@ def bind_once(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def word_count(c: str | Column) -> Column:
+    """Words as Python's ``str.split()`` counts them: runs between Unicode blanks."""
+    return F.regexp_count(col_of(c), F.lit("[^" + WS_CLASS[1:] + "+"))
+
+
 def clip_for_display(c: str | Column, n: int, suffix: str = "...") -> Column:
     """The first ``n`` code points plus ``suffix`` when longer, else unchanged."""
     cc = col_of(c)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackwise.functions.text import word_count
+
 REPLY_FIELDS = ("reply_id", "attempt", "reply_text", "error_message")
 CALLS = ("evaluate", "summarize")
 
@@ -76,3 +78,26 @@ def replies_by_article(replies: DataFrame, calls: tuple[str, ...] = CALLS) -> Da
         aggs.append(F.max_by(F.when(is_call, reply_struct()), F.when(is_call, reply_order()))
                     .alias(call))
     return unique.groupBy("article_id").agg(*aggs)
+
+
+def summary_lengths(replies: DataFrame, max_words: int = 100) -> DataFrame:
+    """Per model: successful summary replies and how many exceed ``max_words``.
+
+    The summary prompt asks for at most ``max_words`` words but nothing
+    enforces it, so this measures how often each model overruns. Every
+    recorded reply counts once (by reply_id), retries included, since each
+    is a separate answer of the model. Counts are partial aggregates, so a
+    model holding most of the log is combined map-side before the shuffle.
+    """
+    ok = (distinct_replies(replies)
+          .filter((F.col("call") == "summarize") & F.col("error_message").isNull()
+                  & F.col("reply_text").isNotNull())
+          .select("model", word_count("reply_text").alias("words")))
+    out = ok.groupBy("model").agg(
+        F.count(F.lit(1)).alias("summaries"),
+        F.count_if(F.col("words") > max_words).alias("over_budget"),
+        F.avg("words").alias("mean_words"),
+        F.max("words").cast("bigint").alias("longest"))
+    return out.select("model", "summaries", "over_budget",
+                      (F.col("over_budget") / F.col("summaries")).alias("over_share"),
+                      "mean_words", "longest")

@@ -67,6 +67,12 @@ def reply_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("articles").cast("bigint"), F.col("recovered").cast("bigint"))
 
 
+def summary_word_budget_report(spark: SparkSession, data_dir: str, max_words: int = 100
+                               ) -> DataFrame:
+    """How often each model's recorded summaries exceed the requested word budget."""
+    return RP.summary_lengths(_replies(spark, data_dir), max_words)
+
+
 # --------------------------------------------------------------------------- triage
 
 def enriched_with_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,3 +155,11 @@ RENDER_SUMMARY_PROMPTS_SQL = (
     f"SELECT DISTINCT article_id, {lit(_SPREFIX)} || content || {lit(_SSUFFIX)} AS prompt "
     f"FROM articles WHERE content IS NOT NULL AND length(content) >= 10 "
     f"AND article_id IN (SELECT article_id FROM y)")
+
+SUMMARY_WORD_BUDGET_REPORT_SQL = (
+    f"WITH s AS (SELECT model, len(regexp_extract_all(reply_text, '[^{WS_RE[1:]}+')) AS words "
+    f"FROM {UNIQUE_REPLIES} WHERE call = 'summarize' AND error_message IS NULL "
+    f"AND reply_text IS NOT NULL) "
+    f"SELECT model, count(*) AS summaries, count(*) FILTER (WHERE words > 100) AS over_budget, "
+    f"count(*) FILTER (WHERE words > 100) / count(*) AS over_share, avg(words) AS mean_words, "
+    f"max(words) AS longest FROM s GROUP BY model")
