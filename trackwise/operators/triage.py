@@ -146,6 +146,16 @@ def finished(enriched: DataFrame) -> DataFrame:
     return enriched.filter(F.col(STATE_COL) != "pending").drop(STATE_COL, NEXT_CALL_COL)
 
 
+def pending_calls(enriched: DataFrame) -> DataFrame:
+    """One row per article still waiting for a model reply, with the call it needs next.
+
+    Failed replies are final outcomes, so their articles are not pending.
+    Only ids and flags are shuffled, never the article text.
+    """
+    return (enriched.filter(F.col(STATE_COL) == "pending")
+            .select("article_id", F.col(NEXT_CALL_COL).alias("next_call")).distinct())
+
+
 # ----------------------------------------------------------------------------
 # Rule-based triage and extractive summaries for runs without a model client.
 # These lexicons are our own approximation of the screening rubric.

@@ -132,14 +132,8 @@ def enrich_articles_replayed(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def pending_triage_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Articles that still need a model call, and which call comes next.
-
-    Failed replies are final outcomes, so their articles are not pending.
-    Only ids and flags are shuffled, never the article text.
-    """
-    staged = enriched_with_state(spark, data_dir)
-    return (staged.filter(F.col(TR.STATE_COL) == "pending")
-            .select("article_id", F.col(TR.NEXT_CALL_COL).alias("next_call")).distinct())
+    """Articles that still need a model call, and which call comes next."""
+    return TR.pending_calls(enriched_with_state(spark, data_dir))
 
 
 def _unique_long_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ of the buckets it touched from the whole state of those buckets. A row
 waits while a reply it needs is missing, and is replaced when a later
 reply changes its effective reply. The enriched table and the counts are
 pure functions of the state, so a batch re-run after a restart changes
-nothing.
+nothing. The articles still waiting for a reply are kept as a table too, so
+a live caller can see which model calls remain.
 """
 
 from __future__ import annotations
@@ -50,17 +51,21 @@ def _source(spark: SparkSession, folder: str, schema: T.StructType, max_files: i
 def start_triage_stream(spark: SparkSession, articles_dir: str, replies_dir: str, out_dir: str,
                         articles_schema: T.StructType, replies_schema: T.StructType,
                         buckets: int = 64, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, with_counts: bool = True) -> StreamingQuery:
+                        available_now: bool = True, with_counts: bool = True,
+                        with_pending: bool = True) -> StreamingQuery:
     """Start the continuous triage; returns the running query.
 
     Outputs under ``out_dir``: ``enriched`` (finished rows), ``counts``
-    (per-bucket triage counts, if ``with_counts``) and the state tables.
+    (per-bucket triage counts, if ``with_counts``), ``pending`` (articles
+    waiting for a reply and the call they need, if ``with_pending``) and
+    the state tables.
     """
     paths = TriageStreamPaths(out_dir)
     art_state = BucketedTable(paths.table("state_articles"), "article_id", buckets, by_batch=True)
     rep_state = BucketedTable(paths.table("state_replies"), "article_id", buckets, by_batch=True)
     enriched = BucketedTable(paths.table("enriched"), "article_id", buckets, by_batch=False)
     counts = BucketedTable(paths.table("counts"), "article_id", buckets, by_batch=False)
+    pending = BucketedTable(paths.table("pending"), "article_id", buckets, by_batch=False)
     art_cols = [f.name for f in articles_schema.fields]
     rep_cols = [f.name for f in replies_schema.fields]
 
@@ -87,11 +92,13 @@ def start_triage_stream(spark: SparkSession, articles_dir: str, replies_dir: str
             a = a.select(*art_cols)
             r = (r.select(*rep_cols) if r is not None
                  else spark.createDataFrame([], replies_schema))
-            staged = TR.enrich_from_replies(a, RP.replies_by_article(r))
-            done = TR.finished(staged).checkpoint(eager=True)
+            staged = TR.enrich_from_replies(a, RP.replies_by_article(r)).checkpoint(eager=True)
+            done = TR.finished(staged)
             replace_buckets(done, enriched, touched)
             if with_counts:
                 replace_buckets(triage_counts_by_bucket(done, buckets), counts, touched)
+            if with_pending:
+                replace_buckets(TR.pending_calls(staged), pending, touched)
         finally:
             batch.unpersist()
 
@@ -117,6 +124,12 @@ def read_enriched(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return read_result(spark, table)
 
 
+def read_pending(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Articles still waiting for a model reply, with the call each needs next."""
+    table = BucketedTable(TriageStreamPaths(out_dir).table("pending"), "article_id", 1, False)
+    return read_result(spark, table)
+
+
 def read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The triage counts over everything processed so far."""
     df = spark.read.parquet(TriageStreamPaths(out_dir).table("counts"))
