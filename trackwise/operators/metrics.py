@@ -51,12 +51,13 @@ def explode_labels(df: DataFrame, labels: Column, preds: Column, truth: Column,
         F.col("z.pred").alias("pred"), F.col("z.truth").alias("truth"))
 
 
-def evaluation_metrics(df: DataFrame, labels: Sequence[str], preds: Column, truth: Column
-                       ) -> DataFrame:
+def evaluation_metrics(df: DataFrame, labels: Sequence[str], preds: Column, truth: Column,
+                       keys: Sequence[str] = ()) -> DataFrame:
     """58-style (metric, value) rows: 4 global metrics, then 3 per label in order.
 
     One global aggregate over the aligned 0/1 arrays; an empty input gives 0
-    for every metric.
+    for every metric. With ``keys``, one set of rows per key group, from a
+    single grouped aggregate (the key columns lead each row).
     """
     aggs = [F.count(F.lit(1)).alias("_rows"),
             F.count_if(F.exists(F.arrays_zip(preds.alias("p"), truth.alias("t")),
@@ -65,7 +66,7 @@ def evaluation_metrics(df: DataFrame, labels: Sequence[str], preds: Column, trut
         p, t = F.element_at(preds, i + 1) == 1, F.element_at(truth, i + 1) == 1
         aggs += [F.count_if(p & t).alias(f"_tp{i}"), F.count_if(p & ~t).alias(f"_fp{i}"),
                  F.count_if(~p & t).alias(f"_fn{i}")]
-    wide = df.agg(*aggs)
+    wide = df.groupBy(*[col_of(k) for k in keys]).agg(*aggs) if keys else df.agg(*aggs)
     per_label: list[tuple[str, Column]] = []
     f1s, precisions, recalls = [], [], []
     for i, label in enumerate(labels):
@@ -88,7 +89,7 @@ def evaluation_metrics(df: DataFrame, labels: Sequence[str], preds: Column, trut
             ("macro_f1", mean(f1s)), ("exact_match_accuracy", exact)] + per_label
     structs = [F.struct(F.lit(k).alias("metric"), v.cast("double").alias("value"), F.lit(j).alias("_o"))
                for j, (k, v) in enumerate(rows)]
-    return wide.select(F.inline(F.array(*structs)))
+    return wide.select(*[col_of(k) for k in keys], F.inline(F.array(*structs)))
 
 
 def threshold_confusion(long: DataFrame, thresholds: Sequence[float], score: str = "score",

@@ -184,20 +184,6 @@ def score_texts(df: DataFrame, model: PresenceModel | None, text_col: str = "des
     return out.select(*keep, F.array(*probs).alias(scores_col))
 
 
-def score_features(features_df: DataFrame, heads: dict[int, object], labels: Sequence[str],
-                   constants: dict[str, float | None], scores_col: str = "scores") -> DataFrame:
-    """Scores from already featurized rows (``_features``) with one candidate's heads."""
-    out = PipelineModel([heads[i] for i in sorted(heads)]).transform(features_df) if heads \
-        else features_df
-    probs = []
-    for i, label in enumerate(labels):
-        const = constants.get(label)
-        probs.append(F.lit(float(const)) if const is not None
-                     else vector_to_array(F.col(f"_prob{i}"))[1])
-    keep = [c for c in features_df.columns if not c.startswith("_prob") and c != FEATURES]
-    return out.select(*[F.col(f"`{c}`") for c in keep], F.array(*probs).alias(scores_col))
-
-
 def save_model(model: PresenceModel, path: str) -> str:
     """Persist the pipeline and a JSON record of labels, tick groups and settings."""
     model.pipeline.write().overwrite().save(f"{path}/pipeline")
@@ -233,3 +219,29 @@ def load_model(spark: SparkSession, path: str) -> PresenceModel:
     return PresenceModel(PipelineModel.load(f"{path}/pipeline"), meta["label_columns"], groups,
                          meta["constants"], meta["params"])
 
+
+def score_candidates(features_df: DataFrame, candidates: Sequence[dict[int, object]],
+                     labels: Sequence[str], constants: dict[str, float | None],
+                     scores_col: str = "scores", key: str = "_candidate") -> DataFrame:
+    """Every candidate's scores from one pass over already featurized rows.
+
+    Copies of all heads write their probabilities to distinct columns in a
+    single transform; the result has one row per (input row, candidate),
+    with ``key`` numbering the candidates from 0 in the given order.
+    """
+    stages, per = [], []
+    for k, heads in enumerate(candidates):
+        probs = []
+        for i, label in enumerate(labels):
+            const = constants.get(label)
+            if const is not None:
+                probs.append(F.lit(float(const)))
+                continue
+            head = heads[i].copy()
+            head.setProbabilityCol(f"_p{k}_{i}").setRawPredictionCol("").setPredictionCol("")
+            stages.append(head)
+            probs.append(vector_to_array(F.col(f"_p{k}_{i}"))[1])
+        per.append(F.struct(F.lit(k).alias(key), F.array(*probs).alias(scores_col)))
+    out = PipelineModel(stages).transform(features_df) if stages else features_df
+    keep = [c for c in features_df.columns if c != FEATURES]
+    return out.select(*[F.col(f"`{c}`") for c in keep], F.inline(F.array(*per)))

@@ -48,13 +48,23 @@ def macro_f1(scored: DataFrame, labels: Sequence[str], threshold: float = 0.5) -
     return float(m.filter(F.col("metric") == "macro_f1").first()["value"])
 
 
+def macro_f1_by(scored: DataFrame, labels: Sequence[str], key: str,
+                threshold: float = 0.5) -> dict[int, float]:
+    """Macro F1 at the threshold for each value of ``key``, from one aggregate."""
+    m = MT.evaluation_metrics(scored, labels, decisions("scores", threshold),
+                              F.transform("labels", lambda x: x.cast("int")), keys=[key])
+    return {r[key]: float(r["value"]) for r in
+            m.filter(F.col("metric") == "macro_f1").select(key, "value").collect()}
+
+
 def tune(train: DataFrame, val: DataFrame, labels: Sequence[str] = LABELS,
          candidates: Sequence[tuple[float, int]] = CANDIDATES
          ) -> tuple[M.PresenceModel, list[tuple[int, float, int, float]]]:
     """Fit every candidate; keep the best validation macro F1, the earliest on ties.
 
     Features are fitted once on the training rows and the validation rows
-    are featurized once; each candidate then only adds its per-label heads.
+    are featurized once; each candidate then only adds its per-label heads,
+    and all candidates are scored and compared in one pass.
     """
     features = M.fit_features(train, labels)
     val_features = features.featurizer.transform(
@@ -62,11 +72,12 @@ def tune(train: DataFrame, val: DataFrame, labels: Sequence[str] = LABELS,
         "labels", M.FEATURES).cache()
     try:
         heads = M.fit_heads(features, list(candidates))
+        scored = M.score_candidates(val_features, heads, labels, features.constants)
+        f1s = macro_f1_by(scored, labels, "_candidate")
         history: list[tuple[int, float, int, float]] = []
         best_k, best_f1 = 0, -1.0
-        for k, head in enumerate(heads):
-            scored = M.score_features(val_features, head, labels, features.constants)
-            f1 = macro_f1(scored, labels)
+        for k in range(len(heads)):
+            f1 = f1s.get(k, 0.0)
             history.append((k + 1, candidates[k][0], candidates[k][1], f1))
             if f1 > best_f1:
                 best_k, best_f1 = k, f1
