@@ -160,6 +160,8 @@ THRESHOLD_SWEEP_SQL = (
     f"count(*) FILTER (WHERE NOT {_P_TH} AND t = 1) AS fn "
     f"FROM long, (SELECT unnest({_THRESHOLDS}) AS th) WHERE run_id = {lit(RUN)} GROUP BY th, label)")
 
+# Macro means add the per-label values in label order, as the job does, so
+# the two agree to the last bit.
 EVALUATE_RUN_SCORES_SQL = (
     f"{_TRUTH}, per AS (SELECT o, label, {_prf()} FROM (SELECT o, label, {_counts()} FROM long "
     f"WHERE run_id = {lit(RUN)} GROUP BY o, label)), "
@@ -167,9 +169,9 @@ EVALUATE_RUN_SCORES_SQL = (
     f"WHERE run_id = {lit(RUN)} GROUP BY row_id), "
     f"ex AS (SELECT CASE WHEN count(*) = 0 THEN 0.0 ELSE count(*) FILTER (WHERE ok) / count(*) END "
     f"AS v FROM rowwise) "
-    f"SELECT 'macro_precision' AS metric, coalesce(sum(precision) / {N}, 0.0) AS value FROM per "
-    f"UNION ALL SELECT 'macro_recall', coalesce(sum(recall) / {N}, 0.0) FROM per "
-    f"UNION ALL SELECT 'macro_f1', coalesce(sum(f1) / {N}, 0.0) FROM per "
+    f"SELECT 'macro_precision' AS metric, coalesce(list_reduce(list(precision ORDER BY o), lambda a, b: a + b) / {N}, 0.0) AS value FROM per "
+    f"UNION ALL SELECT 'macro_recall', coalesce(list_reduce(list(recall ORDER BY o), lambda a, b: a + b) / {N}, 0.0) FROM per "
+    f"UNION ALL SELECT 'macro_f1', coalesce(list_reduce(list(f1 ORDER BY o), lambda a, b: a + b) / {N}, 0.0) FROM per "
     f"UNION ALL SELECT 'exact_match_accuracy', v FROM ex "
     f"UNION ALL SELECT label || '_precision', precision FROM per "
     f"UNION ALL SELECT label || '_recall', recall FROM per "
