@@ -98,19 +98,17 @@ def write_enriched(articles: DataFrame, replies: DataFrame, base: str,
 
     The enriched table keeps the ids of the effective replies behind each
     row, and is partitioned by a hash bucket of the article id, so a later
-    incremental run can rewrite just the buckets it changes.
+    incremental run can rewrite just the buckets it changes. The pending
+    list is its own plan rather than a cache of the enriched rows: it needs
+    only ids, text lengths and reply flags, so its scan skips the text and
+    nothing the size of the article table is held on executors.
     """
     from trackwise.streaming.state import BUCKET, bucket_of
     staged = TR.enrich_from_replies(articles, RP.replies_by_article(replies),
-                                    with_reply_ids=True).persist()
-    try:
-        (TR.finished(staged).withColumn(BUCKET, bucket_of("article_id", buckets))
-         .write.partitionBy(BUCKET).parquet(f"{base}/enriched"))
-        (staged.filter(F.col(TR.STATE_COL) == "pending")
-         .select("article_id", F.col(TR.NEXT_CALL_COL).alias("next_call")).distinct()
-         .write.parquet(f"{base}/pending"))
-    finally:
-        staged.unpersist()
+                                    with_reply_ids=True)
+    (TR.finished(staged).withColumn(BUCKET, bucket_of("article_id", buckets))
+     .write.partitionBy(BUCKET).parquet(f"{base}/enriched"))
+    TR.pending_calls(staged).write.parquet(f"{base}/pending")
 
 
 def read_enriched_table(spark: SparkSession, base: str) -> DataFrame:
