@@ -9,6 +9,8 @@ or model with a very large share of the log never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,3 +103,31 @@ def summary_lengths(replies: DataFrame, max_words: int = 100) -> DataFrame:
     return out.select("model", "summaries", "over_budget",
                       (F.col("over_budget") / F.col("summaries")).alias("over_share"),
                       "mean_words", "longest")
+
+
+def call_latency(replies: DataFrame, quantiles: Sequence[float] = (0.5, 0.95),
+                 accuracy: int = 10_000) -> DataFrame:
+    """Per (model, call): how long recorded calls took, from request to reply.
+
+    Every reply counts once (by reply_id), failures included, since a failed
+    call also holds a slot for its duration. A reply stamped before its
+    request is counted in ``out_of_order`` and left out of the timings.
+    Quantiles come from a bounded-memory sketch (relative rank error
+    1 / ``accuracy``) that combines map-side, so a model holding most of the
+    log never needs all its durations in one task.
+    """
+    seconds = ((F.unix_micros("replied_at") - F.unix_micros("requested_at")) / F.lit(1e6))
+    unique = distinct_replies(replies).select(
+        "model", "call", F.col("error_message").isNotNull().alias("failed"),
+        seconds.alias("seconds"))
+    timed = F.when(F.col("seconds") >= 0, F.col("seconds"))
+    out = unique.groupBy("model", "call").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if("failed").alias("failed"),
+        F.count_if(F.col("seconds") < 0).alias("out_of_order"),
+        F.avg(timed).alias("mean_seconds"),
+        F.max(timed).alias("max_seconds"),
+        F.percentile_approx(timed, list(quantiles), accuracy).alias("_q"))
+    names = [f"p{int(round(q * 100)):02d}_seconds" for q in quantiles]
+    return out.select("model", "call", "calls", "failed", "out_of_order", "mean_seconds",
+                      *[F.col("_q")[j].alias(n) for j, n in enumerate(names)], "max_seconds")

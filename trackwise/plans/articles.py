@@ -73,6 +73,15 @@ def summary_word_budget_report(spark: SparkSession, data_dir: str, max_words: in
     return RP.summary_lengths(_replies(spark, data_dir), max_words)
 
 
+def model_call_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and call type: calls, failures and request-to-reply times.
+
+    Live triage waits for every call, so these times (plus the pacing
+    delay) bound how many articles per second one worker can triage.
+    """
+    return RP.call_latency(_replies(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- triage
 
 def enriched_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
