@@ -114,3 +114,30 @@ def test_encode_and_score_do_not_depend_on_batching(spark, sf001):
     rb = {r["desc_id"]: r["logits"] for r in b.collect()}
     assert ra.keys() == rb.keys()
     assert all(np.allclose(ra[k], rb[k]) for k in ra)
+
+
+def test_live_job_calls_once_per_article_and_matches_operator(spark, tmp_path):
+    data = tmp_path / "tables"
+    # Made-up articles; article 2 is delivered twice, as copies.
+    rows = [
+        (1, "tiny"),
+        (2, "Acme deploys a private 5G campus network for a port."),
+        (2, "Acme deploys a private 5G campus network for a port."),
+        (3, "A webinar about cloud gaming and nothing else at all."),
+        (4, "private 5G rollout EXPLODE at the factory today."),
+        (5, "private 5G pilot SUMFAIL at a mine this quarter."),
+    ]
+    articles = spark.createDataFrame(rows, "article_id long, content string")
+    articles.write.parquet(str(data / "articles.parquet"))
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    out = live.enrich_articles_live(spark, str(data), _factory(str(calls)), str(tmp_path / "out"),
+                                    concurrency=2)
+    got = sorted(tuple(r) for r in out.collect())
+    # Four evaluations (1 is short, 2 once) and two summaries (2 and 5).
+    assert len(os.listdir(calls)) == 6
+    other = tmp_path / "other"
+    other.mkdir()
+    expected = sorted(tuple(r) for r in live.enrich_live(articles, _factory(str(other)))
+                      .collect())
+    assert got == expected and len(got) == 6

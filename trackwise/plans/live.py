@@ -25,6 +25,46 @@ from trackwise.session import new_run_dir, ship_package
 from trackwise.sources.tables import load_table
 
 
+def _evaluation_prompt(content, template: str):
+    news = ", ".join(C.NEWS_TYPES)
+    return F.when(~TR.is_short(content), render_prompt(
+        template, {"news_types": F.lit(news)}, content=content))
+
+
+def _with_evaluation(staged: DataFrame, content, client_factory: Callable[[], ModelClient],
+                     template: str, delay_s: float) -> DataFrame:
+    """Adds ``_ev`` (the stripped verdict reply, null for short text) and ``_v``."""
+    staged = staged.withColumn(
+        "_r1", prompt_udf(client_factory, delay_s)(_evaluation_prompt(content, template)))
+    ev = as_reply(F.col("_r1"))
+    staged = staged.withColumn("_ev", F.when(ev.isNotNull(), F.struct(
+        strip_ws(ev.getField("reply_text")).alias("reply_text"),
+        ev.getField("error_message").alias("error_message"),
+        ev.getField("failed").alias("failed")))).drop("_r1")
+    return staged.withColumn("_v", parse_verdict(F.col("_ev").getField("reply_text")))
+
+
+def _wants_summary() -> F.Column:
+    return (F.col("_ev").isNotNull() & ~F.col("_ev").getField("failed")
+            & (F.col("_v").getField("relevant") == "Y"))
+
+
+def _with_summary(staged: DataFrame, content, client_factory: Callable[[], ModelClient],
+                  template: str, delay_s: float) -> DataFrame:
+    """Adds ``_sm``: the summary reply of rows whose verdict is a clean 'Y'."""
+    prompt = F.when(_wants_summary(), render_prompt(template, content=content))
+    staged = staged.withColumn("_r2", prompt_udf(client_factory, delay_s)(prompt))
+    return staged.withColumn("_sm", as_reply(F.col("_r2"))).drop("_r2")
+
+
+def _outcomes(staged: DataFrame, content, keep: list[str]) -> DataFrame:
+    cols = TR.outcome_columns(content, F.col("_ev"), F.col("_sm"), C.TECH_TAXONOMY,
+                              verdict=F.col("_v"))
+    cols.pop(TR.NEXT_CALL_COL)
+    with_state = staged.withColumn(TR.STATE_COL, cols.pop(TR.STATE_COL))
+    return with_state.select(*[col_of(c) for c in keep], *[v.alias(k) for k, v in cols.items()])
+
+
 def enrich_live(articles: DataFrame, client_factory: Callable[[], ModelClient],
                 evaluation_template: str = C.EVALUATION_RUBRIC,
                 summary_template: str = C.SUMMARY_RUBRIC,
@@ -32,48 +72,57 @@ def enrich_live(articles: DataFrame, client_factory: Callable[[], ModelClient],
     """Triage and summarise every article row with two model calls at most.
 
     Short rows make no call; a verdict other than a clean 'Y' makes no
-    summary call. The plan is one linear chain, so each prompt is sent once.
+    summary call. The plan is one linear chain, so each prompt is sent once
+    per evaluation of the plan; write the result once (as
+    :func:`enrich_articles_live` does) before using it more than once.
     """
     ship_package(articles.sparkSession)
     text = TR.content_column(articles)
     TR.check_no_clash(articles)
     content = col_of(text)
-    news = ", ".join(C.NEWS_TYPES)
-    eval_prompt = F.when(~TR.is_short(content), render_prompt(
-        evaluation_template, {"news_types": F.lit(news)}, content=content))
     staged = articles.repartition(concurrency) if concurrency else articles
-    staged = staged.withColumn("_r1", prompt_udf(client_factory, delay_s)(eval_prompt))
-    ev = as_reply(F.col("_r1"))
-    staged = staged.withColumn("_ev", F.when(ev.isNotNull(), F.struct(
-        strip_ws(ev.getField("reply_text")).alias("reply_text"),
-        ev.getField("error_message").alias("error_message"),
-        ev.getField("failed").alias("failed"))))
-    staged = staged.withColumn("_v", parse_verdict(F.col("_ev").getField("reply_text")))
-    wants_summary = (F.col("_ev").isNotNull() & ~F.col("_ev").getField("failed")
-                     & (F.col("_v").getField("relevant") == "Y"))
-    sum_prompt = F.when(wants_summary, render_prompt(summary_template, content=content))
-    staged = staged.withColumn("_r2", prompt_udf(client_factory, delay_s)(sum_prompt))
-    staged = staged.withColumn("_sm", as_reply(F.col("_r2")))
-    cols = TR.outcome_columns(content, F.col("_ev"), F.col("_sm"), C.TECH_TAXONOMY,
-                              verdict=F.col("_v"))
-    cols.pop(TR.NEXT_CALL_COL)
-    with_state = staged.withColumn(TR.STATE_COL, cols.pop(TR.STATE_COL))
-    return with_state.select(*[col_of(c) for c in articles.columns],
-                             *[v.alias(k) for k, v in cols.items()])
+    staged = _with_evaluation(staged, content, client_factory, evaluation_template, delay_s)
+    staged = _with_summary(staged, content, client_factory, summary_template, delay_s)
+    return _outcomes(staged, content, list(articles.columns))
 
 
 def enrich_articles_live(spark: SparkSession, data_dir: str,
                          client_factory: Callable[[], ModelClient], out_dir: str | None = None,
-                         concurrency: int | None = None, delay_s: float = 0.0) -> DataFrame:
-    """Triage articles with live model calls and write the enriched table once.
-
-    The result is read back from the written table, so reporting on it never
-    repeats a paid call.
+                         concurrency: int | None = None, delay_s: float = 0.0,
+                         evaluation_template: str = C.EVALUATION_RUBRIC,
+                         summary_template: str = C.SUMMARY_RUBRIC) -> DataFrame:
+    """Triage articles with live model calls, one written stage per call type.
+
+    Rows equal in article_id are copies, so each distinct article is sent
+    once. The verdict replies are written to ``evaluations`` before any
+    summary call, and the summary replies to ``summaries`` before the rows
+    are assembled into ``enriched``: a task lost in a later stage repeats no
+    earlier call, and a lost task repeats only its own partition's calls.
+    The result is read back from the written table, so reporting on it
+    never repeats a paid call.
     """
-    path = out_dir or new_run_dir(spark, "enriched-live")
-    enrich_live(load_table(spark, data_dir, "articles"), client_factory,
-                concurrency=concurrency, delay_s=delay_s).write.parquet(path)
-    return spark.read.parquet(path)
+    ship_package(spark)
+    base = out_dir or new_run_dir(spark, "enriched-live")
+    articles = load_table(spark, data_dir, "articles")
+    text = TR.content_column(articles)
+    TR.check_no_clash(articles)
+    content = col_of(text)
+    unique = articles.select("article_id", content.alias("_content")).dropDuplicates(
+        ["article_id"])
+    unique = unique.repartition(concurrency) if concurrency else unique
+    evaluated = _with_evaluation(unique, F.col("_content"), client_factory, evaluation_template,
+                                 delay_s)
+    evaluated.select("article_id", "_ev", "_v").write.parquet(f"{base}/evaluations")
+    ev = spark.read.parquet(f"{base}/evaluations")
+    to_summarise = unique.join(ev.filter(_wants_summary()), "article_id")
+    to_summarise = to_summarise.repartition(concurrency) if concurrency else to_summarise
+    summarised = _with_summary(to_summarise, F.col("_content"), client_factory, summary_template,
+                               delay_s)
+    summarised.select("article_id", "_sm").write.parquet(f"{base}/summaries")
+    sm = spark.read.parquet(f"{base}/summaries")
+    staged = articles.join(ev, "article_id", "left").join(sm, "article_id", "left")
+    _outcomes(staged, content, list(articles.columns)).write.parquet(f"{base}/enriched")
+    return spark.read.parquet(f"{base}/enriched")
 
 
 def llm_batch_map(spark: SparkSession, data_dir: str, client_factory: Callable[[], ModelClient],
