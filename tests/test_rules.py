@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from trackwise import config as C
@@ -108,3 +110,28 @@ def test_rules_match_python_on_articles(spark, sf001):
         t = r["t"] or ""
         assert tuple(r["v"]) == py_verdict(t)
         assert r["s"] == py_summary(t)
+
+
+def test_bind_once_evaluates_value_once(spark):
+    from trackwise.functions.text import bind_once
+    row = spark.range(50).select(bind_once(F.rand(7), lambda v: F.array(v, v)).alias("a")).collect()
+    assert all(r["a"][0] == r["a"][1] for r in row)
+
+
+def _unguarded(keywords) -> str:
+    alternation = "|".join(re.escape(k) for k in keywords)
+    return rf"(?iu)(?<![\p{{L}}\p{{N}}_])(?:{alternation})(?![\p{{L}}\p{{N}}_])"
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.sampled_from(["private 5G", "Private", "5g", "x", "_", "é", "É", " ", "-",
+                                 "CBRS", "cbrs", "campus network", "İ", "ß", "\n", "5"]),
+                max_size=12))
+def test_first_character_guard_changes_no_match(spark, parts):
+    from trackwise.functions.text import whole_word_pattern
+    keywords = ["private 5G", "CBRS", "campus network", "5G", "ss"]
+    text = "".join(parts)
+    df = spark.createDataFrame([(text,)], "t string")
+    got = df.select(F.regexp_extract_all("t", F.lit(whole_word_pattern(keywords)), 0),
+                    F.regexp_extract_all("t", F.lit(_unguarded(keywords)), 0)).first()
+    assert got[0] == got[1]
