@@ -23,6 +23,12 @@ def test_prepare_matches_sql(spark, sf001, con, tmp_path):
     assert_same(df, con, SQL.PREPARE_TRAINING_TABLE_SQL)
 
 
+def test_preview_training_rows(spark, sf001, con):
+    df = TJ.preview_training_rows(spark, sf001)
+    assert df.count() == 10
+    assert_same(df, con, SQL.PREVIEW_TRAINING_ROWS_SQL)
+
+
 def test_label_distribution(spark, sf001, con):
     assert_same(TJ.tracker_label_distribution(spark, sf001), con, SQL.TRACKER_LABEL_DISTRIBUTION_SQL)
 

@@ -32,6 +32,15 @@ def prepare_training_table(spark: SparkSession, data_dir: str, out_dir: str | No
     return prepared
 
 
+def preview_training_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` prepared tracker rows by entry id, to eyeball the preparation.
+
+    Spark plans this as a per-partition top-n merged once, so only ``n`` rows
+    per partition ever move, whatever the tracker's size.
+    """
+    return prepared_tracker(spark, data_dir).orderBy("entry_id").limit(n)
+
+
 def tracker_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each of the 18 fields is filled in, before any split."""
     return R.label_distribution(prepared_tracker(spark, data_dir))

@@ -51,3 +51,5 @@ UPSERT_TRACKER_SNAPSHOTS_SQL = (
     f"l AS (SELECT * EXCLUDE (rn, k) FROM (SELECT *, row_number() OVER "
     f"(PARTITION BY deal_id ORDER BY k DESC, entry_id DESC) AS rn FROM r) WHERE rn = 1) "
     f"SELECT l.*, h.first_snapshot, h.n_snapshots FROM l JOIN h USING (deal_id)")
+
+PREVIEW_TRAINING_ROWS_SQL = f"SELECT * FROM ({PREPARED}) ORDER BY entry_id LIMIT 10"
