@@ -117,7 +117,7 @@ def base_failed(m: Column) -> Column:
 
 
 def order_rules(df: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text",
-                sample_rows: int = 2000) -> tuple[Rule, ...]:
+                sample_rows: int = 1000) -> tuple[Rule, ...]:
     """``rules`` by documents rejected per second of work, most first.
 
     Both figures come from about ``sample_rows`` documents that pass the base
