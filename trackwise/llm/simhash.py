@@ -173,7 +173,8 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents that come first in their near-duplicate group, with their columns as they were.
 
-    Rows that repeat a doc_id stay together, since the group is the id's.
+    Rows that repeat a doc_id stay together, since the group is the id's; rows
+    without an id stay.
     """
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    later = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
