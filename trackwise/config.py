@@ -60,11 +60,11 @@ TOPIC_RULES: tuple[tuple[str, str], ...] = (
     ("network slicing", "network slicing"),
 )
 
-# News types a relevant article reports.
+# Kinds of news, as recorded model replies name them.
 NEWS_TYPES: tuple[str, ...] = (
-    "investment or merger", "network rollout", "alliance or sales partnership",
-    "product or service launch", "spectrum access", "trials", "R&D", "contract win",
-    "certification or integration",
+    "Alliance or sales partnership", "Certification or integration", "Contract win",
+    "Investment or merger", "Network rollout", "Product or service launch", "R&D",
+    "Spectrum access", "Trials",
 )
 
 # Fixed triage outcome values.
@@ -83,24 +83,23 @@ EVALUATION_TEMPLATE = (
 )
 SUMMARY_TEMPLATE = "Summarise this article in one paragraph of at most 100 words: {content}"
 
-# Our own, longer evaluation rubric for a hosted model: three steps and a
-# fixed four-line reply, so parse_relevance and friends can read it.
-EVALUATION_RUBRIC = """You screen telecom news for a private-network deal tracker.
+# Prompt for a hosted model. The replies' fields are what parse_relevance and
+# its companions read; {news_types} is filled from NEWS_TYPES.
+EVALUATION_RUBRIC = """An editor keeps a list of deals around private LTE/5G networks, fixed wireless
+access and network slicing. Would the article below give that list a new or changed entry?
 
-Step 1. Is the article mainly about one of these topics, for business users:
-LTE/5G private networks, fixed wireless access, or network slicing?
-Step 2. Does it report one of these kinds of news: {news_types}?
-Step 3. Reject analyst opinion, marketing copy, trend research, thought
-leadership, speculation and event promotion.
+It would if a named organisation did something: {news_types}. It would not if the text only
+comments, forecasts, advertises or invites.
 
-Article:
+<article>
 {content}
+</article>
 
-Answer in exactly four lines:
-Relevance: Y or N
-Topic Category: the topic from step 1, or None
-News Category: the kind of news from step 2, or None
-Reason: one sentence
+Reply with these lines and nothing else.
+Relevance: Y if it would, N if not
+Topic Category: private networks, fixed wireless access or network slicing
+News Category: one of the listed kinds
+Reason: why, in a sentence
 """
 
 SUMMARY_RUBRIC = """Summarise the article below in one paragraph of at most 100 words.

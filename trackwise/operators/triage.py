@@ -169,22 +169,24 @@ TOPIC_LEXICON: dict[str, tuple[str, ...]] = {
     "network slicing": ("network slicing", "network slice", "network slices", "slicing"),
 }
 
+# Words that report each kind of news; the first kind with a hit is taken, so
+# kinds with telling words come before those with everyday ones.
 NEWS_LEXICON: dict[str, tuple[str, ...]] = {
-    "investment or merger": ("acquire", "acquires", "acquired", "acquisition", "merger", "merge",
+    "Spectrum access": ("spectrum", "licence", "license", "licensed", "auction"),
+    "Certification or integration": ("certified", "certification", "interoperability",
+                                     "integration", "integrates"),
+    "Trials": ("trial", "trials", "trialling", "trialing", "pilot", "proof of concept"),
+    "Investment or merger": ("acquire", "acquires", "acquired", "acquisition", "merger", "merge",
                              "invests", "investment", "funding", "stake"),
-    "network rollout": ("deploys", "deployed", "deployment", "rollout", "rolls out", "roll out",
-                        "goes live", "went live", "switched on", "has deployed"),
-    "alliance or sales partnership": ("partnership", "partners with", "alliance", "reseller",
-                                      "teams up", "collaboration"),
-    "product or service launch": ("launches", "launched", "unveils", "introduces", "debuts",
+    "Contract win": ("contract", "wins", "won", "awarded", "selected", "signs deal",
+                     "signed a deal", "deal"),
+    "Network rollout": ("deploys", "deployed", "deployment", "rollout", "rolls out", "roll out",
+                        "goes live", "went live", "switched on"),
+    "Product or service launch": ("launches", "launched", "unveils", "introduces", "debuts",
                                   "now available"),
-    "spectrum access": ("spectrum", "licence", "license", "licensed", "auction"),
-    "trials": ("trial", "trials", "trialling", "trialing", "pilot", "proof of concept"),
-    "R&D": ("research", "R&D", "testbed", "laboratory", "prototype"),
-    "contract win": ("contract", "wins", "won", "selected", "awarded", "signed a deal",
-                     "signs deal", "deal"),
-    "certification or integration": ("certified", "certification", "integration", "integrates",
-                                     "interoperability"),
+    "Alliance or sales partnership": ("partnership", "partners with", "alliance", "reseller",
+                                      "teams up", "collaboration"),
+    "R&D": ("R&D", "research", "testbed", "laboratory", "prototype"),
 }
 
 EXCLUSION_LEXICON: tuple[str, ...] = (

@@ -20,14 +20,14 @@ TRACKER_COLUMNS = schema_names(TRACKER_SCHEMA)
 def ingest_article_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """First sheet of every article workbook, header on row 1, all cells as text.
 
-    The article text is the second column by position whatever its heading,
-    and is returned as ``content``.
+    The article text is the second column of each file by position, whatever
+    its heading, and is returned as ``content``. Other columns keep their
+    headings; a heading that only some files have is null for the rest.
     """
-    df = read_workbooks(spark, folder, sheet=0, header_row=1)
-    data = [c for c in df.columns if c not in ("_file", "_row")]
-    if len(data) < 2:
-        raise ValueError(f"article workbooks need at least two columns; got {data}")
-    return df.withColumnRenamed(data[1], "content") if data[1] != "content" else df
+    df = read_workbooks(spark, folder, sheet=0, header_row=1, fixed={1: "content"})
+    if "content" not in df.columns:
+        raise ValueError("article workbooks need at least two columns")
+    return df
 
 
 def ingest_tracker_sheets(spark: SparkSession, folder: str,

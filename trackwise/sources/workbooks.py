@@ -18,7 +18,7 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from xml.etree.ElementTree import iterparse
 
 import pandas as pd
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackwise.session import ship_package
+from trackwise.session import new_run_dir, ship_package
 
 MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -147,21 +147,59 @@ def _usecols(usecols: str | None) -> tuple[int, int | None]:
     return column_index(first), (column_index(last) if last else None)
 
 
-def header_names(content: bytes, sheet: int | str = 0, header_row: int = 1,
-                 usecols: str | None = None) -> list[str]:
-    """Column names of the header row, from the first used column to the last named one."""
-    first, last = _usecols(usecols)
-    for row_no, cells in iter_sheet_rows(content, sheet):
-        if row_no < header_row:
+def column_names(header: dict[int, str], upto: int, first: int = 0,
+                 fixed: Mapping[int, str] | None = None) -> dict[int, str]:
+    """A name for every column from ``first`` to ``upto``, each different whatever the case.
+
+    ``fixed`` names columns by position. Columns without a heading are called
+    column_N; a repeated heading gets a number behind it.
+    """
+    fixed = fixed or {}
+    names = {c: n for c, n in fixed.items() if first <= c <= upto}
+    taken = {"_file", "_row", *(n.lower() for n in fixed.values())}
+    for c in range(first, upto + 1):
+        if c in names:
             continue
-        if row_no > header_row:
-            break
-        cols = [c for c in cells if c >= first and (last is None or c <= last)]
-        if not cols:
-            return []
-        end = last if last is not None else max(cols)
-        return [cells.get(c, f"column_{c + 1}") for c in range(first, end + 1)]
-    return []
+        base = name = header.get(c, "").strip() or f"column_{c + 1}"
+        number = 2
+        while name.lower() in taken:
+            name, number = f"{base}_{number}", number + 1
+        taken.add(name.lower())
+        names[c] = name
+    return names
+
+
+def _all_columns_decoder(sheet: int | str, header_row: int, usecols: str | None,
+                         fixed: Mapping[int, str]):
+    """Rows as heading-to-cell maps, and per file one header row that maps names to positions."""
+    first, last = _usecols(usecols)
+
+    def frame(name: str, rows: list[tuple[int, dict]]) -> pd.DataFrame:
+        return pd.DataFrame({"_file": name, "_row": [r for r, _ in rows],
+                             "cells": [c for _, c in rows]})
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                file_name, header, names, rows = posixpath.basename(path), {}, {}, []
+                for row_no, cells in iter_sheet_rows(bytes(content), sheet):
+                    if row_no < header_row:
+                        continue
+                    cells = {c: v for c, v in cells.items()
+                             if c >= first and (last is None or c <= last)}
+                    if row_no == header_row:
+                        header = cells
+                    # Cells may lie behind the last heading.
+                    if max(cells, default=-1) > max(names, default=-1):
+                        names = column_names(header, max(cells), first, fixed)
+                    if row_no > header_row:
+                        rows.append((row_no, {names[c]: v for c, v in cells.items()}))
+                    if len(rows) >= BATCH_ROWS:
+                        yield frame(file_name, rows)
+                        rows = []
+                yield frame(file_name, [*rows, (header_row, {n: str(c) for c, n in names.items()})])
+
+    return decode
 
 
 def _decoder(names: Sequence[str], sheet: int | str, header_row: int, usecols: str | None):
@@ -207,26 +245,42 @@ def _one_file_per_task(spark: SparkSession, path: str, glob: str) -> DataFrame:
 
 def read_workbooks(spark: SparkSession, path: str, sheet: int | str = 0, header_row: int = 1,
                    usecols: str | None = None, columns: Sequence[str] | None = None,
-                   glob: str = "*.[xX][lL][sS][xX]") -> DataFrame:
+                   glob: str = "*.[xX][lL][sS][xX]", fixed: Mapping[int, str] | None = None
+                   ) -> DataFrame:
     """All data rows of one sheet of every workbook under ``path``, as text.
 
     ``sheet`` is a 0-based position or a sheet name; ``header_row`` is the
     1-based row holding the column names; ``usecols`` limits the columns to
     a range such as 'D:AW'. Rows above the header and cells outside the
     range are skipped while decoding.
+
+    With ``columns``, only those headings are read. Without, every column of
+    every file is kept: the result has the union of all files' headings, in
+    the order of their positions. ``fixed`` then names columns by 0-based
+    position, whatever their headings.
     """
     ship_package(spark)
     files = _one_file_per_task(spark, path, glob)
-    if columns is None:
-        first = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-                 .option("recursiveFileLookup", "true").load(path)
-                 .select("path", "content").orderBy("path").limit(1).collect())
-        columns = header_names(bytes(first[0]["content"]), sheet, header_row, usecols)
-    names = list(columns)
-    schema = T.StructType([T.StructField("_file", T.StringType()),
-                           T.StructField("_row", T.IntegerType())]
-                          + [T.StructField(n, T.StringType()) for n in names])
-    return files.mapInPandas(_decoder(names, sheet, header_row, usecols), schema)
+    if columns is not None:
+        names = list(columns)
+        schema = T.StructType([T.StructField("_file", T.StringType()),
+                               T.StructField("_row", T.IntegerType())]
+                              + [T.StructField(n, T.StringType()) for n in names])
+        return files.mapInPandas(_decoder(names, sheet, header_row, usecols), schema)
+    decoded = new_run_dir(spark, "workbook-rows")
+    files.mapInPandas(_all_columns_decoder(sheet, header_row, usecols, fixed or {}),
+                      "_file string, _row int, cells map<string, string>").write.parquet(decoded)
+    rows = spark.read.parquet(decoded)
+    found = (rows.where(F.col("_row") == header_row).select(F.explode("cells").alias("name", "at"))
+             .groupBy("name").agg(F.min(F.col("at").cast("int")).alias("at"))
+             .orderBy("at", "name").collect())
+    # Headings that differ in case only are one column.
+    spellings: dict[str, list[str]] = {}
+    for r in found:
+        spellings.setdefault(r["name"].lower(), []).append(r["name"])
+    return rows.where(F.col("_row") > header_row).select("_file", "_row", *[
+        F.coalesce(*[F.element_at("cells", F.lit(n)) for n in same]).alias(same[0])
+        for same in spellings.values()])
 
 
 def text_columns(df: DataFrame, timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> DataFrame:
