@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trackwise import config as C
 from trackwise.operators import triage as TR
 
-JAVA_BLANKS = "[ \\t\\n\\x0b\\f\\r]"
+BLANKS = r"\s"
 
 
 def _pattern(keywords) -> re.Pattern:
@@ -45,10 +45,10 @@ def py_verdict(text: str) -> tuple[str, str, str, str]:
 def py_summary(text: str | None, max_words: int = 100) -> str:
     focus = _pattern([k for ks in TR.TOPIC_LEXICON.values() for k in ks])
     promo = _pattern(TR.PROMOTION_LEXICON)
-    pieces = re.split(rf"(?<=[.!?]){JAVA_BLANKS}+|[\r\n]+", text or "")
-    sentences = [s.strip(" ") for s in pieces]
+    pieces = re.split(rf"(?<=[.!?]){BLANKS}+|[\r\n]+", text or "")
+    sentences = [s.strip() for s in pieces]
     sentences = [s for s in sentences if s != ""]
-    rows = [(pos, s, len(re.split(f"{JAVA_BLANKS}+", s)), len(focus.findall(s)))
+    rows = [(pos, s, len(re.split(f"{BLANKS}+", s)), len(focus.findall(s)))
             for pos, s in enumerate(sentences) if not promo.search(s)]
     ranked = sorted(rows, key=lambda r: (-r[3], r[0]))
     if not ranked:
@@ -60,7 +60,7 @@ def py_summary(text: str | None, max_words: int = 100) -> str:
         taken.append((pos, s))
         total += words
     if not taken:
-        return " ".join(re.split(f"{JAVA_BLANKS}+", ranked[0][1])[:max_words])
+        return " ".join(re.split(f"{BLANKS}+", ranked[0][1])[:max_words])
     return " ".join(s for _, s in sorted(taken))
 
 
@@ -77,6 +77,7 @@ TEXTS = [
     "Campus network trial in Bavaria.\nA second campus network follows.\r\nContact us today.",
     "Network slicing pilot! Network slicing pilot! Private LTE contract signed.",
     "MulteFire? It might be deployed.   Private networks are growing.",
+    "\u3000".join(["private", "LTE"] * 150) + "\u3000ends.",
     "Ünïcödé private 5G launch. Émile's private 5Gs are not counted.",
 ]
 
@@ -99,6 +100,11 @@ def test_summary_matches_python_rules(spark, made_up, budget):
         assert row["s"] == py_summary(TEXTS[row["id"]], budget), TEXTS[row["id"]]
 
 
+def test_summary_keeps_its_budget_between_any_blanks(made_up):
+    rows = made_up.select(TR.extractive_summary(F.col("content"), 100).alias("s")).collect()
+    assert max(len(r["s"].split()) for r in rows) == 100
+
+
 def test_rules_match_python_on_articles(spark, sf001):
     articles = spark.read.parquet(f"{sf001}/articles.parquet")
     text = F.col(TR.content_column(articles))

@@ -274,16 +274,17 @@ def extractive_summary(content: str | Column, max_words: int = 100,
     kept and put back in source order. A top sentence longer than the budget
     is cut at it. No sentence left gives ''.
     """
-    from trackwise.functions.text import bind_once, whole_word_pattern
+    from trackwise.functions.text import (WS_CLASS, bind_once, strip_ws, whole_word_pattern,
+                                          word_count)
     focus = list(focus) if focus is not None else [k for ks in TOPIC_LEXICON.values() for k in ks]
     focus_re = F.lit(whole_word_pattern(focus))
     promo_re = whole_word_pattern(promotion)
     text = F.coalesce(col_of(content), F.lit(""))
-    pieces = F.filter(F.transform(F.split(text, r"(?<=[.!?])\s+|[\r\n]+"), lambda s: F.trim(s)),
+    pieces = F.filter(F.transform(F.split(text, rf"(?<=[.!?]){WS_CLASS}+|[\r\n]+"), strip_ws),
                       lambda s: s != "")
     sentences = F.transform(pieces, lambda s, i: F.struct(
         i.alias("pos"), s.alias("text"),
-        F.size(F.split(s, r"\s+")).alias("words"),
+        word_count(s).alias("words"),
         F.size(F.regexp_extract_all(s, focus_re, 0)).alias("focus"),
         s.rlike(promo_re).alias("promo")))
     budget = F.lit(max_words)
@@ -307,7 +308,7 @@ def extractive_summary(content: str | Column, max_words: int = 100,
 
     def render(p: Column) -> Column:
         taken = p["taken"]
-        cut_top = F.array_join(F.slice(F.split(p["top"], r"\s+"), 1, max_words), " ")
+        cut_top = F.array_join(F.slice(F.split(p["top"], WS_CLASS + "+"), 1, max_words), " ")
         in_order = F.array_sort(taken, lambda a, b: F.when(a["pos"] < b["pos"], F.lit(-1))
                                 .when(a["pos"] > b["pos"], F.lit(1)).otherwise(F.lit(0)))
         joined = F.array_join(F.transform(in_order, lambda x: x["text"]), " ")

@@ -9,7 +9,7 @@ from trackwise import config as C
 from trackwise.functions.prompts import render_prompt
 from trackwise.functions.replies import parse_verdict
 from trackwise.functions.tags import tag_keywords
-from trackwise.functions.text import col_of
+from trackwise.functions.text import col_of, word_count
 from trackwise.operators import replies as RP
 from trackwise.operators import triage as TR
 from trackwise.operators.reports import value_counts
@@ -249,6 +249,4 @@ def extractive_summaries(spark: SparkSession, data_dir: str, max_words: int = 10
     text = TR.content_column(articles)
     summary = TR.extractive_summary(col_of(text), max_words)
     out = articles.select("article_id", summary.alias("summary")).dropDuplicates(["article_id"])
-    return out.withColumn(
-        "words", F.when(F.col("summary") == "", F.lit(0))
-        .otherwise(F.size(F.split(F.col("summary"), r"\s+"))))
+    return out.withColumn("words", word_count("summary"))
