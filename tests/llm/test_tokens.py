@@ -54,6 +54,15 @@ def test_digests_cover_every_row(odd_docs, odd_rows, no_docs):
     assert bpe.encode_digests(no_docs, WORDS).count() == 0
 
 
+def test_cache_is_bounded_and_keeps_frequent_chunks():
+    computed = []
+    cache = bpe.ChunkCache(lambda c: computed.append(c) or len(c), limit=10)
+    for i in range(200):
+        assert cache[b"often"] == 5 and cache[b"%d" % i] == len(str(i))
+        assert len(cache) + len(cache.before) <= 20
+    assert computed.count(b"often") == 1 and len(computed) == 201
+
+
 def test_planes_round_trip():
     for n in (0, 1, 7, 5000):
         ids = np.random.default_rng(n).integers(0, 1 << 32, n, dtype=np.uint32).tobytes()

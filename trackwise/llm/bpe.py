@@ -59,6 +59,8 @@ def split_pieces(chunk: bytes) -> list[str]:
     the same letter anywhere in a word.
     """
     text = chunk.decode("utf-8", "replace")
+    if text.isascii() and text.isprintable():  # such characters stand for themselves
+        return [text.lower()] if text.isalpha() else PIECES.findall(text.lower())
     if not text.isascii():
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
     return [symbols_of(p) for p in PIECES.findall(text.lower())]
@@ -175,16 +177,24 @@ class Decoder:
 
 
 class ChunkCache(dict):
-    """Values of text chunks, computed on first use; emptied when ``limit`` are held."""
+    """Values of text chunks, computed on first use.
 
-    def __init__(self, compute: Callable[[bytes], object], limit: int = 300_000):
+    Holds ``limit`` chunks and as many from before them: when it is full, it
+    starts anew, but chunks that turn up again come back without being
+    computed, so frequent words stay.
+    """
+
+    def __init__(self, compute: Callable[[bytes], object], limit: int = 400_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.before = compute, limit, {}
 
     def __missing__(self, chunk: bytes):
-        value = self.compute(chunk)
+        value = self.before.get(chunk)
+        if value is None:
+            value = self.compute(chunk)
         if len(chunk) <= 64:
             if len(self) >= self.limit:
+                self.before = dict(self)
                 self.clear()
             self[chunk] = value
         return value

@@ -16,6 +16,7 @@ their end id alone. Documents with equal ids follow each other in any order.
 from __future__ import annotations
 
 import zlib
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -49,20 +50,20 @@ def library_cache(path: str) -> ChunkCache:
             found = whole.encode(chunk.decode(), add_special_tokens=False).ids
         else:
             found = [t.id for piece in split_pieces(chunk) for t in model.tokenize(piece)]
-        return np.array(found, "<u4").tobytes()
+        return pack(f"<{len(found)}I", *found)
 
     return ChunkCache(ids)
 
 
 def to_planes(ids: bytes) -> list[bytes]:
     """Little-endian 32-bit ids as four compressed byte planes."""
-    pack = zstandard.ZstdCompressor(level=3).compress
-    return [pack(p.tobytes()) for p in np.frombuffer(ids, np.uint8).reshape(-1, 4).T]
+    compress = zstandard.ZstdCompressor(level=3).compress
+    return [compress(p.tobytes()) for p in np.frombuffer(ids, np.uint8).reshape(-1, 4).T]
 
 
 def from_planes(planes: list[bytes]) -> bytes:
-    unpack = zstandard.ZstdDecompressor().decompress
-    return np.stack([np.frombuffer(unpack(p), np.uint8) for p in planes], axis=1).tobytes()
+    expand = zstandard.ZstdDecompressor().decompress
+    return np.stack([np.frombuffer(expand(p), np.uint8) for p in planes], axis=1).tobytes()
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID) -> None:
