@@ -45,6 +45,7 @@ def byte_symbols() -> dict[int, str]:
 
 
 SYMBOLS = byte_symbols()
+BYTES = {s: b for b, s in SYMBOLS.items()}
 
 
 def symbols_of(piece: str) -> str:
@@ -141,9 +142,15 @@ class Transducer:
             if special is not None:
                 found.append(special)
             else:
-                found += [self.ids[t] for word in split_pieces(part) for t in self.tokens(word)]
+                found += [self.ids[t] for word in split_pieces(part) for t in self.word(word)]
         return found
 
+    def word(self, word: str) -> Iterable[str]:
+        """Tokens of a word; one that fits the window needs no streaming."""
+        if len(word) > self.window:
+            return self.tokens(word)
+        return self._merged([*word[:-1], word[-1] + END])
+
     def encode(self, text: str) -> list[int]:
         return [i for chunk in text.encode().split() for i in self.encode_chunk(chunk)]
 
@@ -159,7 +166,6 @@ class Decoder:
 
     def __init__(self, names: dict[int, str], spelled: bool = False):
         self.names, self.spelled, self.started = names, spelled, False
-        self.bytes_of = {s: b for b, s in SYMBOLS.items()}
         self.state = codecs.getincrementaldecoder("utf-8")("replace")
 
     def feed(self, token: int) -> str:
@@ -168,11 +174,13 @@ class Decoder:
             raw = (" " * self.started + name).encode()
         else:
             body = name.removesuffix(END)
-            raw = bytes(self.bytes_of[s] for s in body) + b" " * (body != name)
+            raw = bytes(BYTES[s] for s in body) + b" " * (body != name)
         self.started = True
         return self.state.decode(raw)
 
     def finish(self) -> str:
+        """What is left of the text; the machine is then ready for another one."""
+        self.started = False
         return self.state.decode(b"", final=True)
 
 
@@ -217,9 +225,10 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 def _digest_cache(path: str) -> ChunkCache:
     """Per chunk: how many tokens, their ids in decimal and their text, both blank-separated."""
     coder = Transducer(path)
+    decoder = Decoder(coder.names, spelled=True)
 
     def digest(chunk: bytes) -> tuple[int, bytes, bytes]:
-        ids, decoder = coder.encode_chunk(chunk), Decoder(coder.names, spelled=True)
+        ids = coder.encode_chunk(chunk)
         text = "".join(map(decoder.feed, ids)) + decoder.finish()
         return len(ids), " ".join(map(str, ids)).encode(), text.encode()
 
