@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
+from trackwise.config import LABELS, TICK_GROUPS, tracker_column
 from trackwise.operators import prepare as P
 from trackwise.plans import tracker as TJ
 from trackwise.plans import tracker_sql as SQL
@@ -135,3 +136,13 @@ def test_require_description(spark):
     df = spark.createDataFrame([(1,)], "x int")
     with pytest.raises(ValueError):
         P.prepare_training_table(df)
+
+
+def test_original_headings_give_the_same_labels(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/tracker_rows.parquet")
+    headings = [*LABELS, *[t for ticks in TICK_GROUPS.values() for t in ticks]]
+    renamed = rows.withColumnsRenamed({tracker_column(h): h for h in headings})
+    assert "Telecoms operator" in renamed.columns and "Value (US$m)" in renamed.columns
+    labels = ["entry_id", *P.label_columns()]
+    found, expected = (P.prepare_training_table(df).select(labels) for df in (renamed, rows))
+    assert sorted(found.collect()) == sorted(expected.collect())
