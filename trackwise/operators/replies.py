@@ -71,15 +71,15 @@ def replies_by_article(replies: DataFrame, calls: tuple[str, ...] = CALLS) -> Da
     """One row per article_id with a struct column per call (null when none).
 
     One grouped aggregate: ``max_by`` ignores rows whose ordering is null,
-    so each call's struct only sees that call's replies.
+    so each call's struct only sees that call's replies. Repeated deliveries
+    are equal, so they cannot change the result and need no pass of their own.
     """
-    unique = distinct_replies(replies)
     aggs = []
     for call in calls:
         is_call = F.col("call") == call
         aggs.append(F.max_by(F.when(is_call, reply_struct()), F.when(is_call, reply_order()))
                     .alias(call))
-    return unique.groupBy("article_id").agg(*aggs)
+    return replies.groupBy("article_id").agg(*aggs)
 
 
 def summary_lengths(replies: DataFrame, max_words: int = 100) -> DataFrame:

@@ -59,16 +59,18 @@ def is_short(content: str | Column, min_chars: int = C.SHORT_MIN_CHARS) -> Colum
 
 def outcome_columns(content: Column, evaluation: Column, summary: Column,
                     taxonomy: Mapping[str, Sequence[str]] = C.TECH_TAXONOMY,
-                    verdict: Column | None = None) -> dict[str, Column]:
+                    verdict: Column | None = None, short: Column | None = None,
+                    tags: Column | None = None) -> dict[str, Column]:
     """The state and the six result columns of one article row.
 
     ``evaluation`` and ``summary`` are structs with ``reply_text``,
     ``error_message`` and ``failed`` (null when no reply exists yet).
-    ``verdict`` may supply an already parsed verdict struct.
+    ``verdict``, ``short`` and ``tags`` may supply what is already known of
+    the reply and the text.
     """
     v = verdict if verdict is not None else parse_verdict(evaluation.getField("reply_text"))
     rel = v.getField("relevant")
-    state = (F.when(is_short(content), F.lit("short"))
+    state = (F.when(is_short(content) if short is None else short, F.lit("short"))
              .when(evaluation.isNull(), F.lit("pending"))
              .when(evaluation.getField("failed"), F.lit("failed_evaluate"))
              .when(rel != F.lit("Y"), F.lit("not_relevant"))
@@ -95,7 +97,8 @@ def outcome_columns(content: Column, evaluation: Column, summary: Column,
                        error_text),
         "summary": pick(F.lit(C.SHORT_SUMMARY), F.lit(C.NOT_RELEVANT_SUMMARY),
                         summary.getField("reply_text"), error_text),
-        "tech_mentions": pick(na, na, tag_keywords(content, taxonomy), err),
+        "tech_mentions": pick(na, na,
+                              tag_keywords(content, taxonomy) if tags is None else tags, err),
         NEXT_CALL_COL: F.when(s == "pending", F.when(evaluation.isNull(), F.lit("evaluate"))
                               .otherwise(F.lit("summarize"))),
     }
@@ -103,12 +106,16 @@ def outcome_columns(content: Column, evaluation: Column, summary: Column,
 
 def apply_outcomes(df: DataFrame, content: Column, evaluation: Column, summary: Column,
                    taxonomy: Mapping[str, Sequence[str]] = C.TECH_TAXONOMY,
-                   keep: Sequence[str] | None = None) -> DataFrame:
-    """Select ``keep`` (default: all columns) plus the state and six results."""
+                   keep: Sequence[str] | None = None, **known: Column) -> DataFrame:
+    """Select ``keep`` (default: all columns) plus the state and six results.
+
+    ``known`` goes to ``outcome_columns``.
+    """
     keep = list(df.columns if keep is None else keep)
     staged = df.select(*[col_of(c) for c in keep], evaluation.alias("_ev"), summary.alias("_sm"),
-                       content.alias("_content"))
-    cols = outcome_columns(F.col("_content"), F.col("_ev"), F.col("_sm"), taxonomy)
+                       content.alias("_content"), *[v.alias(f"_{k}") for k, v in known.items()])
+    cols = outcome_columns(F.col("_content"), F.col("_ev"), F.col("_sm"), taxonomy,
+                           **{k: F.col(f"_{k}") for k in known})
     with_state = staged.withColumn(STATE_COL, cols.pop(STATE_COL))
     return with_state.select(*[col_of(c) for c in keep], *[v.alias(k) for k, v in cols.items()],
                              F.col(STATE_COL))
@@ -127,10 +134,16 @@ def enrich_from_replies(articles: DataFrame, by_article: DataFrame,
     is kept, repeated rows included; pending rows keep state 'pending'.
     ``with_reply_ids`` also keeps the ids of the effective replies used, so
     a stored table can later tell which rows a new reply changes.
+
+    What the outcome needs of the text is worked out before the join, so a
+    caller that does not ask for the text joins only a flag and short tags.
     """
     text = content_column(articles)
     check_no_clash(articles)
-    joined = articles.join(by_article, "article_id", "left")
+    short, tags = "_is_short", "_text_tags"
+    read = articles.withColumns({short: is_short(text), tags: F.when(
+        ~is_short(text), tag_keywords(col_of(text), taxonomy))})
+    joined = read.join(by_article, "article_id", "left")
     keep = list(articles.columns)
     if with_reply_ids:
         joined = joined.withColumns({
@@ -138,7 +151,7 @@ def enrich_from_replies(articles: DataFrame, by_article: DataFrame,
             REPLY_ID_COLUMNS[1]: F.col("summarize").getField("reply_id")})
         keep += list(REPLY_ID_COLUMNS)
     return apply_outcomes(joined, col_of(text), F.col("evaluate"), F.col("summarize"), taxonomy,
-                          keep=keep)
+                          keep=keep, short=F.col(short), tags=F.col(tags))
 
 
 def finished(enriched: DataFrame) -> DataFrame:

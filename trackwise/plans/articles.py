@@ -107,16 +107,22 @@ def write_enriched(articles: DataFrame, replies: DataFrame, base: str,
 
     The enriched table keeps the ids of the effective replies behind each
     row, and is partitioned by a hash bucket of the article id, so a later
-    incremental run can rewrite just the buckets it changes. The pending
-    list is its own plan rather than a cache of the enriched rows: it needs
-    only ids, text lengths and reply flags, so its scan skips the text and
-    nothing the size of the article table is held on executors.
+    incremental run can rewrite just the buckets it changes. Rows are
+    gathered by bucket first, which keeps files few; a bucket with very many
+    rows is split. The replies of each article are written once and serve
+    both outputs, and a join of two written tables can split an article that
+    has very many rows. The pending list reads the texts for their length but
+    joins only ids and flags.
     """
     from trackwise.streaming.state import BUCKET, bucket_of
-    staged = TR.enrich_from_replies(articles, RP.replies_by_article(replies),
+    spark = articles.sparkSession
+    by_article = RP.replies_by_article(replies)
+    path = new_run_dir(spark, "replies-by-article")
+    by_article.write.parquet(path)
+    staged = TR.enrich_from_replies(articles, spark.read.schema(by_article.schema).parquet(path),
                                     with_reply_ids=True)
     (TR.finished(staged).withColumn(BUCKET, bucket_of("article_id", buckets))
-     .write.partitionBy(BUCKET).parquet(f"{base}/enriched"))
+     .hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(f"{base}/enriched"))
     TR.pending_calls(staged).write.parquet(f"{base}/pending")
 
 

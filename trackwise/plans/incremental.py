@@ -1,8 +1,8 @@
 """Extend a stored enriched-articles table with new, pending and changed articles.
 
-Only articles that are not in the table yet (new or formerly pending) or
-whose effective evaluate or summarize reply id differs from the one stored
-with their rows are recomputed. Their buckets of the table are rewritten
+Only articles that are not in the table yet (new or formerly pending), that
+have more or fewer rows than the table holds, or whose effective evaluate or
+summarize reply id differs from the one stored with their rows are recomputed. Their buckets of the table are rewritten
 with the untouched rows kept as they were; all other buckets stay as they
 are. Afterwards the table equals a full replay over the whole inputs.
 """
@@ -26,10 +26,10 @@ def extend_enriched(spark: SparkSession, articles: DataFrame, replies: DataFrame
     by_article = RP.replies_by_article(replies)
     current = by_article.select("article_id", F.col("evaluate.reply_id").alias("_ev_now"),
                                 F.col("summarize.reply_id").alias("_sm_now"))
-    have = stored.select("article_id", ev_id, sm_id).distinct().withColumn("_in_table", F.lit(True))
-    todo = (articles.select("article_id").distinct()
+    have = stored.groupBy("article_id", ev_id, sm_id).agg(F.count(F.lit(1)).alias("_stored_rows"))
+    todo = (articles.groupBy("article_id").agg(F.count(F.lit(1)).alias("_rows"))
             .join(have, "article_id", "left").join(current, "article_id", "left")
-            .filter(F.col("_in_table").isNull()
+            .filter(~F.col("_rows").eqNullSafe(F.col("_stored_rows"))
                     | ~F.col(ev_id).eqNullSafe(F.col("_ev_now"))
                     | ~F.col(sm_id).eqNullSafe(F.col("_sm_now")))
             .select("article_id")).checkpoint(eager=True)
