@@ -39,7 +39,9 @@ def test_prediction_report_writes_three_tables(spark, sf001, con, tmp_path):
 def test_quarantine_matches_sql(spark, sf001, con, tmp_path):
     df = SJ.quarantine_invalid_scores(spark, sf001, out_dir=str(tmp_path))
     assert_same(df, con, SQL.QUARANTINE_INVALID_SCORES_SQL)
-    clean = spark.read.parquet(str(tmp_path / "checked")).filter(F.col("reason").isNull())
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    assert "reason" not in clean.columns
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == df.count()
     total = con.execute("SELECT count(*) FROM (SELECT DISTINCT * FROM model_scores)").fetchall()[0][0]
     assert clean.count() + df.count() == total
 

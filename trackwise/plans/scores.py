@@ -10,6 +10,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -217,15 +218,18 @@ def quarantine_reasons(scores: DataFrame, runs: DataFrame, tracker: DataFrame,
 
 def quarantine_invalid_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None
                               ) -> DataFrame:
-    """Split score rows into a clean table and a quarantine table with reasons."""
+    """Write usable score rows to ``clean`` and the others, with a reason, to ``quarantine``."""
     base = out_dir or new_run_dir(spark, "score-checks")
     checked = quarantine_reasons(_scores(spark, data_dir), load_table(spark, data_dir, "model_runs"),
                                  load_table(spark, data_dir, "tracker_rows"),
                                  load_table(spark, data_dir, "incoming_descriptions"))
-    checked.write.partitionBy("reason").parquet(f"{base}/checked")
-    stored = spark.read.parquet(f"{base}/checked")
-    return (stored.filter(F.col("reason").isNotNull())
-            .select("run_id", "target", "row_id", "scored_at", "reason"))
+    # Both tables come from one pass over the checks, held on disk in between.
+    checked = checked.persist(StorageLevel.DISK_ONLY)
+    checked.filter(F.col("reason").isNull()).drop("reason").write.parquet(f"{base}/clean")
+    checked.filter(F.col("reason").isNotNull()).write.parquet(f"{base}/quarantine")
+    checked.unpersist()
+    return spark.read.parquet(f"{base}/quarantine").select(
+        "run_id", "target", "row_id", "scored_at", "reason")
 
 
 def latest_scores(scores: DataFrame, runs: DataFrame) -> DataFrame:
