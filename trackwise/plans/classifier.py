@@ -163,19 +163,19 @@ def predict_descriptions_model(spark: SparkSession, data_dir: str, threshold: fl
 
 def save_and_reload_model(spark: SparkSession, data_dir: str, model_path: str | None = None
                           ) -> DataFrame:
-    """Save the trained model to a fresh folder, load it back and compare scores."""
-    model = train_or_load(spark, data_dir, model_path)
-    fresh = new_run_dir(spark, "saved-model")
+    """Train a model, save it to a fresh folder, load it back and compare scores."""
+    model, _ = tune(*_split(spark, data_dir))
+    fresh = model_path or new_run_dir(spark, "saved-model")
     M.save_model(model, fresh)
     reloaded = M.load_model(spark, fresh)
     same_labels = (reloaded.labels == model.labels and reloaded.groups == model.groups)
     rows = incoming_to_score(spark, data_dir).select("desc_id", "description")
-    a = M.score_texts(rows, model, "description", "a")
-    b = M.score_texts(rows, reloaded, "description", "b").select("desc_id", "b")
+    scored = M.score_texts(M.score_texts(rows, model, "description", "a"),
+                           reloaded, "description", "b")
     diff = F.array_max(F.transform(F.arrays_zip("a", "b"),
                                    lambda z: F.abs(z["a"] - z["b"])))
-    return a.join(b, "desc_id").select("desc_id", diff.alias("max_abs_diff"),
-                                       F.lit(bool(same_labels)).alias("labels_equal"))
+    return scored.select("desc_id", diff.alias("max_abs_diff"),
+                         F.lit(bool(same_labels)).alias("labels_equal"))
 
 
 def featurize_descriptions(spark: SparkSession, data_dir: str, max_tokens: int = 512,
