@@ -35,7 +35,7 @@ def _resolve(df: DataFrame, name: str) -> str | None:
     return None
 
 
-def _field(df: DataFrame, heading: str) -> str | None:
+def tracker_field(df: DataFrame, heading: str) -> str | None:
     """The input's column for a tracker heading, under its table name or the heading itself."""
     found = _resolve(df, tracker_column(heading))
     if found is None:
@@ -96,7 +96,7 @@ def normalize_ticks(df: DataFrame, groups: Mapping[str, Sequence[str]] = TICK_GR
     updates: dict[str, Column] = {}
     complete: list[str] = []
     for group, ticks in groups.items():
-        cols = [_field(df, t) for t in ticks]
+        cols = [tracker_field(df, t) for t in ticks]
         if any(c is None for c in cols):
             absent = [t for t, c in zip(ticks, cols) if c is None]
             if strict:
@@ -117,8 +117,8 @@ def collapse_flags(df: DataFrame, groups: Mapping[str, Sequence[str]] = TICK_GRO
     for group, ticks in groups.items():
         if only is not None and group not in only:
             continue
-        names = [F.when(col_of(_field(df, t)) == 1, F.lit(t)) for t in ticks]
-        target = _field(df, group) or tracker_column(group)
+        names = [F.when(col_of(tracker_field(df, t)) == 1, F.lit(t)) for t in ticks]
+        target = tracker_field(df, group) or tracker_column(group)
         updates[target] = F.concat_ws(", ", *names)
     return df.withColumns(updates) if updates else df
 
@@ -131,7 +131,7 @@ def presence_labels(df: DataFrame, labels: Sequence[str] = LABELS,
     """
     new: dict[str, Column] = {}
     for label in labels:
-        source = _field(df, label)
+        source = tracker_field(df, label)
         name = f"{label_slug(label)}_label"
         if source is None:
             log.warning("column for label %r is absent; its label is 0", label)

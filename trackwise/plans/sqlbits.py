@@ -45,8 +45,11 @@ def present_text(expr: str) -> str:
             f"AND {strip(expr)} <> '' THEN 1 ELSE 0 END")
 
 
-def prepared_tracker_sql(source: str = "tracker_rows") -> str:
-    """The prepared tracker (ticks, rebuilt groups, 18 labels) as a SELECT."""
+def prepared_tracker_sql(source: str = "tracker_rows", described: bool = True) -> str:
+    """The prepared tracker (ticks, rebuilt groups, 18 labels) as a SELECT.
+
+    Unless ``described`` is false, rows without a description are left out.
+    """
     tick_cols = [tracker_column(t) for ticks in TICK_GROUPS.values() for t in ticks]
     ticked = ", ".join(f"{tick(q(c))} AS {q(c)}" for c in tick_cols)
     groups = []
@@ -54,8 +57,10 @@ def prepared_tracker_sql(source: str = "tracker_rows") -> str:
         parts = ", ".join(f"CASE WHEN {tick(q(tracker_column(t)))} = 1 THEN {lit(t)} END"
                           for t in ticks)
         groups.append(f"concat_ws(', ', {parts}) AS {q(tracker_column(group))}")
-    base = (f"SELECT * REPLACE ({ticked}, {', '.join(groups)}) FROM {source} "
-            f"WHERE description IS NOT NULL AND description NOT IN {in_list(MISSING_TOKENS)}")
+    base = f"SELECT * REPLACE ({ticked}, {', '.join(groups)}) FROM {source}"
+    if described:
+        base += (f" WHERE description IS NOT NULL "
+                 f"AND description NOT IN {in_list(MISSING_TOKENS)}")
     labels = []
     for label in LABELS:
         col = q(tracker_column(label))
