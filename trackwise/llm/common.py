@@ -49,6 +49,20 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterable
     return df.mapInArrow(fn, schema)
 
 
+def large_batches(batches: Iterable[pa.RecordBatch], rows: int = 50_000
+                  ) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches, for work that costs less a row on many at once."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def utf8_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and each row's start and end in them (null: empty)."""
     wide = pa.types.is_large_string(column.type)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwise.llm.bpe import kept, vocabulary_path
-from trackwise.llm.common import fold_of, map_batches, read_table, utf8_view, written
+from trackwise.llm.common import (fold_of, large_batches, map_batches, read_table, utf8_view,
+                                  written)
 
 FOLDS, TEST_FOLD = 10, 0
 #: Stands for the end of a text among the words.
@@ -112,11 +114,12 @@ class PieceLattice:
                     yield start, end + 1, rows[whole], self.piece_of[state[whole]], \
                         of_state[state[whole]]
 
-    def _groups(self, words: list[bytes], most: int = 20_000):
-        """Words of equal length as matrices of byte classes."""
+    def _groups(self, words: list[bytes], cells: int = 300_000):
+        """Words of equal length as matrices of byte classes, of about ``cells`` at most."""
         sizes = np.array([len(w) for w in words])
         order = np.argsort(sizes, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
+            most = max(1, cells // (int(sizes[part[0]]) + 1))
             for low in range(0, len(part), most):
                 rows = part[low:low + most]
                 text = b"".join(b" " + words[i] for i in rows.tolist())
@@ -193,7 +196,7 @@ def fit_pieces(counts: DataFrame, vocabulary: str, rounds: int = 2) -> np.ndarra
     for _ in range(rounds):
         def used(batches, weights=weights):
             own, uses, total = _lattice(vocabulary), np.zeros(size + 1), 0
-            for b in batches:
+            for b in large_batches(batches):
                 own.log_probabilities(b.column("word").to_pylist(), weights,
                                       np.ones(b.num_rows), uses)
                 total += b.num_rows
@@ -229,7 +232,7 @@ def word_scores(counts: DataFrame, vocabulary: str) -> DataFrame:
 
     def scored(batches):
         own = _lattice(vocabulary)
-        for b in batches:
+        for b in large_batches(batches):
             words, c = b.column("word").to_pylist(), b.column("c").to_numpy().astype(float)
             ends = np.array([w == END for w in words], bool)
             spelled = np.where(ends, math.log(END_SHARE), math.log(1 - END_SHARE)
@@ -255,25 +258,25 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str, frequent: in
     total = counts.agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
     top = (scores.where("length(word) <= 64").orderBy(F.desc("c"), "word").limit(frequent)
            .collect())
-    table = docs.sparkSession.sparkContext.broadcast(
-        {bytes(r["word"]): (r["c"] > 0, r["base"], r["model"]) for r in top})
+    # The last row is for words that are not in the table.
+    table = docs.sparkSession.sparkContext.broadcast((
+        {bytes(r["word"]): i for i, r in enumerate(top)},
+        np.array([*[(r["c"] > 0, r["base"], r["model"]) for r in top], (0, 0, 0)], float)))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def summed(batches):
-        known = table.value
+        place, values = table.value
         for part, b in enumerate(batches):
             data, starts, ends = utf8_view(b.column("text"))
             rows, rare = [], []
             for row, (i, j) in enumerate(zip(starts.tolist(), ends.tolist())):
                 words = data[i:j].tobytes().lower().split()
                 words.append(END)
-                found = [known.get(w) for w in words]
-                hits = [x for x in found if x is not None]
-                if len(hits) < len(words):
-                    missed = Counter(w for w, x in zip(words, found) if x is None)
-                    rare += [(row, w, n) for w, n in missed.items()]
-                seen, base, model = zip(*hits) if hits else ((), (), ())
-                rows.append((len(words), sum(seen), math.fsum(base), math.fsum(model)))
+                found = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
+                missed = Counter([words[k] for k in np.flatnonzero(found < 0).tolist()])
+                rare += [(row, w, n) for w, n in missed.items()]
+                seen, base, model = values[found].sum(0).tolist()
+                rows.append((len(words), int(seen), base, model))
             # One row for each text, then one for each rarer word in it.
             at = [*range(b.num_rows), *[r[0] for r in rare]]
             gap = [None] * len(rare)
