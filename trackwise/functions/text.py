@@ -86,8 +86,3 @@ def clip_for_display(c: str | Column, n: int, suffix: str = "...") -> Column:
     """The first ``n`` code points plus ``suffix`` when longer, else unchanged."""
     cc = col_of(c)
     return F.when(F.length(cc) > n, F.concat(F.substring(cc, 1, n), F.lit(suffix))).otherwise(cc)
-
-
-def code_point_length(c: str | Column) -> Column:
-    """Length in code points (Spark's length counts characters, not UTF-16 units)."""
-    return F.length(col_of(c))

@@ -44,9 +44,6 @@ class PresenceModel:
     constants: dict[str, float | None]
     params: dict = field(default_factory=dict)
 
-    def prob_col(self, i: int) -> str:
-        return f"_prob{i}"
-
 
 def tokens_expr(text: str, max_tokens: int = 512) -> Column:
     """The first ``max_tokens`` lower-cased word tokens of a text column."""

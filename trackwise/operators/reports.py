@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackwise.config import LABELS, MISSING_TOKENS, label_slug
+from trackwise.config import LABELS, MISSING_TOKENS
 from trackwise.functions.numeric import round_half_even, safe_ratio
 from trackwise.functions.text import col_of, is_blank, is_missing_token
 from trackwise.operators.prepare import label_columns
@@ -87,7 +87,3 @@ def value_counts(df: DataFrame, dimensions: Sequence[str], where: dict[str, Colu
     exploded = df.select(F.explode(F.filter(F.array(*pairs), lambda p: p.isNotNull())).alias("p"))
     return (exploded.groupBy(F.col("p.dimension").alias("dimension"), F.col("p.value").alias("value"))
             .agg(F.count(F.lit(1)).alias("n")))
-
-
-def slug_columns(labels: Sequence[str], suffix: str) -> list[str]:
-    return [f"{label_slug(label)}_{suffix}" for label in labels]

@@ -20,10 +20,6 @@ from trackwise.operators.reports import unpivot_labels
 CONF = "_conf"
 PRED = "_pred"
 
-SUMMARY_COLUMNS = ("total_predicted_labels", "max_confidence", "avg_confidence",
-                   "predicted_labels_summary")
-
-
 def usable_scores(scores: DataFrame, n_labels: int, run_id: str | None = None,
                   target: str | None = None) -> DataFrame:
     """Score rows with non-null logits of the right length, copies counted once."""

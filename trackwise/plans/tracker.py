@@ -110,8 +110,3 @@ def upsert_tracker_snapshots(spark: SparkSession, data_dir: str, table_path: str
     path = table_path or new_run_dir(spark, "tracker-current")
     stored = merge_tracker(spark, load_table(spark, data_dir, TRACKER), path)
     return stored.drop(SNAPSHOTS_COL)
-
-
-def current_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c != SNAPSHOTS_COL]
-

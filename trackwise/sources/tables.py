@@ -42,13 +42,3 @@ def read_table(spark: SparkSession, path: str, require: str | None = None,
         from trackwise.operators.prepare import require_columns
         require_columns(df, require)
     return df
-
-
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
-                partition_by: list[str] | None = None) -> str:
-    """Save a table; the folder is created when absent."""
-    writer = df.write.mode(mode).format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return path
