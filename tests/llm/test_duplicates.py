@@ -87,6 +87,25 @@ def test_passages_below_the_limit_stay(spark, passage):
     assert passages.shared_passages(docs, min_words=49).count() == 2
 
 
+def filler(name: str, words: int) -> list[str]:
+    """Made-up words that stand nowhere else."""
+    return [f"{name}{i}" for i in range(words)]
+
+
+def test_later_document_loses_every_repeat_of_a_passage(spark, passage):
+    words = passage.split()
+    whole = [*filler("a", 20), *words, *filler("b", 20)]
+    # The first occurrence in the second text is too short to count.
+    twice = [*filler("c", 20), *words[:45], *filler("d", 30), *words, *filler("e", 30), *words]
+    docs = spark.createDataFrame([(1, " ".join(whole)), (2, " ".join(twice))],
+                                 "doc_id long, text string")
+    assert {(r.doc_id, r.start_word, r.end_word, r.is_copy)
+            for r in passages.shared_passages(docs).collect()} == {
+        (1, 20, 90, False), (2, 95, 165, True), (2, 195, 265, True)}
+    left = {r.doc_id: r.text.split() for r in passages.cut_copied_passages(docs).collect()}
+    assert left == {1: whole, 2: twice[:95] + twice[165:195]}
+
+
 def test_cut_leaves_every_passage_once(odd_docs, passage, no_docs):
     cut = passages.cut_copied_passages(odd_docs)
     assert cut.schema == odd_docs.schema and cut.count() == odd_docs.count()

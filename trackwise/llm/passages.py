@@ -3,16 +3,21 @@
 Only suffixes (a text from some word on) at chosen positions are kept: the
 positions where a hash of the next words is smallest in its surroundings.
 The choice depends on the words alone, so every copy of a passage keeps the
-same ones. Suffixes are sorted; those that start with the same words become
-neighbours, and each is compared with the one before, the one after and the
-first of its kind. A match is then extended word by word to the left and to
-the right, and counts if it spans ``min_words`` in all.
-
-Every passage of ``min_words`` or more contains a kept suffix whose first
-words lie in the passage, so its copies meet. Words are compared by hash (64
-bits for a suffix's first words, 16 bits for each word of an extension) and
-with their capitals. Repetition within one document is left alone, as are
-null, empty and short texts.
+same ones. Each run of ``min_words`` words, called a window, belongs to one
+kept suffix, whose first words lie in it, so the copies of a window meet
+among the suffixes that start alike.
+
+Where all suffixes that start alike have the same windows, the smallest and
+the largest doc_id tell who shares them. Where their windows differ, the same
+is asked of each window by itself, so no pair of documents is missed however
+many share the first words. Both are grouped aggregates, and a passage that
+very many documents hold is spread over tasks.
+
+Words are compared by hash (64 bits for a suffix's first words, 32 more for
+each of its windows) and with their capitals. A passage that stands several
+times in a text is reported at each place if another document holds it too.
+Repetition within one document only is left alone, as are null, empty and
+short texts and rows without doc_id.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackwise.llm.common import free_name, map_batches, read_table, utf8_view
+from trackwise.llm.common import free_name, map_batches, read_table, utf8_view, written
 
 MIN_WORDS = 50
 #: One suffix is kept among as many neighbouring positions, at least.
@@ -48,73 +53,53 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def suffixes(words: list[bytes], min_words: int) -> tuple[np.ndarray, ...] | None:
-    """Kept positions, the hash of the words each suffix starts with, and the words around those.
+    """Hashes of all windows, each kept suffix's first window and the hash of its first words.
 
-    The words before a suffix are listed backwards from it, the words behind
-    its first ones forwards; 0 stands for no word.
+    A suffix's windows follow each other, up to the next suffix's first one.
     """
-    head, reach = min_words - SPACING + 1, SPACING - 1
     if len(words) < min_words:
         return None
     digest = xxhash.xxh3_64_intdigest
     each = np.array([digest(w) for w in words], np.uint64)
-    n = len(each)
+    n, head = len(each), min_words - SPACING + 1
     sums = np.concatenate([[np.uint64(0)], np.cumsum(each * _powers(_ODD, n)[:n])])
     undo = _powers(_INVERSE, n)
 
     def runs(length: int) -> np.ndarray:
         return _mixed((sums[length:] - sums[:-length]) * undo[:n - length + 1])
 
-    order, heads = runs(SEED_WORDS)[:n - head + 1], runs(head)
+    order = runs(SEED_WORDS)[:n - head + 1]
     near = np.lib.stride_tricks.sliding_window_view(order, SPACING)
-    at = np.unique(near.argmin(axis=1) + np.arange(len(near)))
-    keys = heads[at]
-    keys, first = np.unique(keys, return_index=True)
-    at = at[first]
-    small = np.concatenate([np.zeros(reach, np.uint16), (each >> np.uint64(48)).astype(np.uint16) | 1,
-                            np.zeros(reach, np.uint16)])
-    steps = np.arange(reach)
-    return at, keys, small[at[:, None] + reach - 1 - steps], small[at[:, None] + reach + head + steps]
+    at, first = np.unique(near.argmin(axis=1) + np.arange(len(near)), return_index=True)
+    return (runs(min_words) >> np.uint64(32)).astype(np.uint32), first, runs(head)[at]
 
 
 def kept_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """Rows (key, doc_id, at, before, after); ``at`` holds the text's CRC above the position."""
+    """Rows (key, doc_id, at, windows); ``at`` is the first window's place under the text's CRC."""
     def found(batches):
         for b in batches:
             data, starts, ends = utf8_view(b.column("text"))
-            rows, parts = [], []
+            rows, parts, size = [], [], 0
             for row, (i, j) in enumerate(zip(starts.tolist(), ends.tolist())):
                 raw = data[i:j].tobytes()
                 if kept := suffixes(raw.split(), min_words):
+                    windows, first, keys = kept
                     mark = (zlib.crc32(raw) & 0x7FFFFFFF) << 32
-                    parts.append((kept[0] + mark, *kept[1:]))
-                    rows.append(np.full(len(kept[0]), row))
+                    parts.append((windows, first + size, keys, first + mark))
+                    rows.append(np.full(len(first), row))
+                    size += len(windows)
             if not parts:
                 continue
-            at, keys, before, after = (np.concatenate(x) for x in zip(*parts))
-            binary = [pa.Array.from_buffers(pa.binary(2 * x.shape[1]), len(x),
-                                            [None, pa.py_buffer(np.ascontiguousarray(x))])
-                      .cast(pa.binary()) for x in (before, after)]
+            windows, first, keys, at = (np.concatenate(x) for x in zip(*parts))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, size), pa.int32()),
+                                             pa.array(windows.view(np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.view(np.int64)), b.column("doc_id").take(pa.array(np.concatenate(rows))),
-                 pa.array(at), *binary], ["key", "doc_id", "at", "before", "after"])
+                 pa.array(at), lists], ["key", "doc_id", "at", "windows"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs.select("doc_id", "text"), found,
-                       f"key long, doc_id {kind}, at long, before binary, after binary")
-
-
-def _common(a: pa.Array, b: pa.Array, width: int) -> np.ndarray:
-    """How many words two columns of word lists share from their start; null shares none."""
-    def words(x: pa.Array) -> np.ndarray:
-        whole = x.fill_null(bytes(2 * width)).cast(pa.large_binary())
-        start = np.frombuffer(whole.buffers()[1], np.int64)[whole.offset] if len(whole) else 0
-        return np.frombuffer(whole.buffers()[2], np.uint16, len(whole) * width,
-                             start).reshape(-1, width)
-
-    x, y = words(a), words(b)
-    same = np.concatenate([(x == y) & (x != 0), np.zeros((len(x), 1), bool)], axis=1)
-    return same.argmin(axis=1)
+    return map_batches(docs.select("doc_id", "text").where("doc_id is not null"), found,
+                       f"key long, doc_id {kind}, at long, windows array<int>")
 
 
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -128,36 +113,26 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     if min_words < 2 * SPACING:
         raise ValueError(f"min_words must be at least {2 * SPACING}")
-    head, reach = min_words - SPACING + 1, SPACING - 1
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    group = Window.partitionBy("key").orderBy("after", "doc_id", "at")
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    me = F.struct("doc_id", "at", "before", "after")
-    near = (kept_suffixes(docs, min_words)
-            .withColumn("many", F.count("*").over(whole)).where("many > 1")
-            .withColumn("first", F.min(me).over(whole))
-            .withColumn("previous", F.lag(me).over(group)).withColumn("next", F.lead(me).over(group)))
-    others = ("first", "previous", "next")
-    near = near.select("doc_id", "at", "before", "after", *[
-        F.col(f"{o}.{c}").alias(f"{o}_{c}") for o in others for c in ("doc_id", "before", "after")])
-
-    def extended(batches):
-        for b in batches:
-            column, at = b.column, b.column("at").to_numpy()
-            position = at & 0xFFFFFFFF
-            for o in others:
-                left = _common(column("before"), column(f"{o}_before"), reach)
-                right = _common(column("after"), column(f"{o}_after"), reach)
-                take = pa.array(np.flatnonzero(left + head + right >= min_words))
-                yield pa.RecordBatch.from_arrays(
-                    [x.take(take) for x in (column("doc_id"), pa.array(at >> 32),
-                                            pa.array(position - left),
-                                            pa.array(position + head + right),
-                                            column(f"{o}_doc_id"))],
-                    ["doc_id", "text_mark", "start_word", "end_word", "other_doc_id"])
-
-    matches = map_batches(near, extended, f"doc_id {kind}, text_mark long, start_word long, "
-                          f"end_word long, other_doc_id {kind}").where("doc_id <> other_doc_id")
+    ends = F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")
+    kept = kept_suffixes(docs, min_words)
+    content = F.xxhash64("windows")
+    keys = (kept.groupBy("key").agg(*ends, (F.min(content) == F.max(content)).alias("alike"))
+            .where("lowest < highest"))
+    near = written(kept.join(keys, "key"), "shared-suffixes")
+    alike = near.where("alike").select("doc_id", "at", F.size("windows").alias("many"),
+                                       "lowest", "highest")
+    single = near.where("not alike").select("key", "doc_id", "at",
+                                            F.posexplode("windows").alias("step", "window"))
+    holders = single.groupBy("key", "window").agg(*ends).where("lowest < highest")
+    apart = single.join(holders, ["key", "window"]).select(
+        "doc_id", (F.col("at") + F.col("step")).alias("at"), F.lit(1).alias("many"),
+        "lowest", "highest")
+    start = F.col("at").bitwiseAND(0xFFFFFFFF)
+    matches = (alike.union(apart)
+               .select("doc_id", F.shiftright("at", 32).alias("text_mark"), start.alias("start_word"),
+                       (start + F.col("many") + (min_words - 1)).alias("end_word"),
+                       F.explode(F.array("lowest", "highest")).alias("other_doc_id"))
+               .where("doc_id <> other_doc_id"))
     return joined_spans(matches.withColumn("is_copy", F.expr("other_doc_id < doc_id")))
 
 
