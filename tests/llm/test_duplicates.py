@@ -106,6 +106,17 @@ def test_later_document_loses_every_repeat_of_a_passage(spark, passage):
     assert left == {1: whole, 2: twice[:95] + twice[165:195]}
 
 
+def test_pairs_are_found_among_many_that_share_fewer_words(spark, passage):
+    common, rows, expected = passage.split()[:49], [], set()
+    for i in range(40):
+        before = filler(f"pair{i % 20}x", 5)
+        rows.append((i, " ".join([*filler(f"{i}x", 30), *before, *common, *filler(f"{i}y", 30)])))
+        expected.add((i, 30, 84, i >= 20, (i + 20) % 40))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.start_word, r.end_word, r.is_copy, r.other_doc_id)
+            for r in passages.shared_passages(docs).collect()} == expected
+
+
 def test_cut_leaves_every_passage_once(odd_docs, passage, no_docs):
     cut = passages.cut_copied_passages(odd_docs)
     assert cut.schema == odd_docs.schema and cut.count() == odd_docs.count()
