@@ -116,14 +116,16 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ends = F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")
     kept = kept_suffixes(docs, min_words)
     content = F.xxhash64("windows")
-    keys = (kept.groupBy("key").agg(*ends, (F.min(content) == F.max(content)).alias("alike"))
-            .where("lowest < highest"))
+    # Spark splits a skewed join only if neither side comes straight from an aggregate.
+    keys = written(kept.groupBy("key").agg(*ends, (F.min(content) == F.max(content)).alias("alike"))
+                   .where("lowest < highest"), "shared-keys")
     near = written(kept.join(keys, "key"), "shared-suffixes")
     alike = near.where("alike").select("doc_id", "at", F.size("windows").alias("many"),
                                        "lowest", "highest")
     single = near.where("not alike").select("key", "doc_id", "at",
                                             F.posexplode("windows").alias("step", "window"))
-    holders = single.groupBy("key", "window").agg(*ends).where("lowest < highest")
+    holders = written(single.groupBy("key", "window").agg(*ends).where("lowest < highest"),
+                      "shared-windows")
     apart = single.join(holders, ["key", "window"]).select(
         "doc_id", (F.col("at") + F.col("step")).alias("at"), F.lit(1).alias("many"),
         "lowest", "highest")
