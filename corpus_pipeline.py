@@ -13,7 +13,7 @@ from trackwise.llm.bpe import vocabulary_path
 from trackwise.llm.common import read_table, written
 from trackwise.llm.packing import pack_texts
 from trackwise.llm.passages import cut_copied_passages
-from trackwise.llm.quality_model import keep_likely_good
+from trackwise.llm.quality_model import keep_likely_good, learned_model
 from trackwise.llm.quality_rules import keep_good_documents
 from trackwise.llm.simhash import keep_one_of_each
 
@@ -24,8 +24,13 @@ def apply_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def apply_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the learned model takes for good ones."""
-    return keep_likely_good(docs, read_table(spark, data_dir, "labels"))
+    """Documents that the learned model takes for good ones.
+
+    It learns from the whole ``documents`` table: few bad examples pass the rules.
+    """
+    model = learned_model(read_table(spark, data_dir, "documents"),
+                          read_table(spark, data_dir, "labels"))
+    return keep_likely_good(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -148,8 +148,9 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
-def keep_likely_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def keep_likely_good(docs: DataFrame, model: ByteConvolution,
+                     threshold: float = THRESHOLD) -> DataFrame:
     """The documents scored ``threshold`` or more, with their columns as they were."""
     score = free_name(docs, "score")
-    return (score_quality(docs, learned_model(docs, labels), score)
+    return (score_quality(docs, model, score)
             .where(F.col(f"`{score}`") >= threshold).drop(score))
