@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -34,7 +35,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+#: Where ``written`` put the tables that are still in use.
+_FOLDERS: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table made by ``written``, once nothing reads it any more."""
+    context = table.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def fold_of(doc_id: Column, folds: int) -> Column:
