@@ -12,6 +12,7 @@ from trackwise.config import LABELS, TICK_GROUPS, tracker_column
 from trackwise.operators import prepare as P
 from trackwise.plans import tracker as TJ
 from trackwise.plans import tracker_sql as SQL
+from trackwise.sources.versions import read_current
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +60,7 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001, con, tmp_path):
     TJ.merge_tracker(spark, late, path)
     TJ.merge_tracker(spark, early, path)
     TJ.merge_tracker(spark, rows, path)
-    stored = spark.read.parquet(path).drop("_snapshots")
+    stored = read_current(spark, path).drop("_snapshots")
     assert_same(stored, con, SQL.UPSERT_TRACKER_SNAPSHOTS_SQL)
 
 

@@ -129,7 +129,11 @@ def fit_heads(features: TrainingFeatures, settings: Sequence[tuple[float, int]],
         lr = LogisticRegression(featuresCol=FEATURES, labelCol=f"_y{i}", maxIter=iters,
                                 regParam=reg, family="binomial", probabilityCol=f"_prob{i}",
                                 rawPredictionCol=f"_raw{i}", predictionCol=f"_pred{i}")
-        return task, lr.fit(features.rows)
+        fitted = lr.fit(features.rows)
+        # Its training summary holds the session, which cannot go to tasks after an observation.
+        none = features.rows.sparkSession.sparkContext._jvm.scala.Option.apply(None)
+        fitted._java_obj.setSummary(none)
+        return task, fitted
 
     heads: list[dict[int, object]] = [{} for _ in settings]
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks) or 1))) as pool:

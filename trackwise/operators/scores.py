@@ -81,15 +81,15 @@ def prediction_maps(df: DataFrame, labels: Sequence[str], id_col: str, text_col:
                      F.map_from_arrays(names, F.col(CONF)).alias("confidence_scores"))
 
 
-def positive_labels(df: DataFrame, labels: Sequence[str], id_col: str) -> DataFrame:
-    """One row per (row, predicted label) with its 1-based position and confidence."""
+def positive_labels(df: DataFrame, labels: Sequence[str], *keys: str) -> DataFrame:
+    """``keys`` of each row with every predicted label, its 1-based position and confidence."""
     names = F.array(*[F.lit(label) for label in labels])
     zipped = F.arrays_zip(names.alias("label"), F.col(PRED).alias("pred"),
                           F.col(CONF).alias("confidence"))
-    exploded = df.select(col_of(id_col), F.posexplode(zipped).alias("pos", "z"))
-    return exploded.filter(F.col("z.pred") == 1).select(
-        col_of(id_col), F.col("z.label").alias("label"), (F.col("pos") + 1).cast("int").alias("position"),
-        F.col("z.confidence").alias("confidence"))
+    exploded = df.select(*map(col_of, keys), F.posexplode(zipped).alias("_pos", "_z"))
+    return exploded.filter(F.col("_z.pred") == 1).select(
+        *map(col_of, keys), F.col("_z.label").alias("label"), (F.col("_pos") + 1).cast("int").alias("position"),
+        F.col("_z.confidence").alias("confidence"))
 
 
 def _finite(c: Column) -> Column:

@@ -24,10 +24,7 @@ def ingest_article_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     its heading, and is returned as ``content``. Other columns keep their
     headings; a heading that only some files have is null for the rest.
     """
-    df = read_workbooks(spark, folder, sheet=0, header_row=1, fixed={1: "content"})
-    if "content" not in df.columns:
-        raise ValueError("article workbooks need at least two columns")
-    return df
+    return read_workbooks(spark, folder, sheet=0, header_row=1, fixed={1: "content"}, min_columns=2)
 
 
 def ingest_tracker_sheets(spark: SparkSession, folder: str,

@@ -7,11 +7,10 @@ from the ``model_runs`` table: one row per saved model, read by key.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trackwise.config import LABELS
@@ -23,8 +22,7 @@ from trackwise.functions.text import is_blank
 from trackwise.plans.tracker import prepared_tracker
 from trackwise.session import new_run_dir
 from trackwise.sources.tables import load_table
-
-log = logging.getLogger(__name__)
+from trackwise.sources.versions import read_current, write_next
 
 DEFAULT_RUN = "r2025q1-base"
 DEFAULT_RUN_AT = dt.datetime(2025, 7, 1, 0, 0, 0)
@@ -60,33 +58,40 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "model_scores")
 
 
-def empty_description_counts(incoming: DataFrame, col: str = "description") -> tuple[int, int]:
-    """(rows loaded, rows removed as null or blank) in one small aggregate."""
-    d = F.col(col)
-    row = incoming.agg(F.count(F.lit(1)).alias("n"),
-                       F.count_if(d.isNull() | is_blank(d)).alias("removed")).first()
-    return int(row["n"]), int(row["removed"])
+def kept_descriptions(rows: DataFrame, text: str = "description",
+                      removed: Observation | None = None) -> DataFrame:
+    """The rows whose text is neither null nor blank.
+
+    ``removed`` counts the rows ``loaded`` and ``removed`` while the result is
+    computed, without a scan of its own; read its ``get`` after the first action.
+    """
+    if removed is not None:
+        empty = F.coalesce(is_blank(text), F.lit(True))
+        rows = rows.observe(removed, F.count(F.lit(1)).alias("loaded"),
+                            F.count_if(empty).alias("removed"))
+    return drop_blank_text(rows, text)
 
 
 def scored_incoming(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN,
-                    threshold: float = 0.5, report_removed: bool = True
+                    threshold: float = 0.5, removed: Observation | None = None
                     ) -> tuple[DataFrame, RunInfo]:
     """Non-blank incoming descriptions joined to their usable run scores."""
     info = run_info(spark, data_dir, run_id)
     incoming = require_columns(load_table(spark, data_dir, "incoming_descriptions"), "description")
-    if report_removed:
-        loaded, removed = empty_description_counts(incoming)
-        log.info("removed %d of %d descriptions as empty", removed, loaded)
-    kept = drop_blank_text(incoming, "description")
+    kept = kept_descriptions(incoming, "description", removed)
     scores = S.usable_scores(_scores(spark, data_dir), len(info.labels), run_id, "incoming")
     joined = kept.join(scores.select(F.col("row_id").alias("desc_id"), "logits"), "desc_id")
     return S.with_scores(joined, "logits", threshold), info
 
 
 def predict_from_run_scores(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN,
-                            threshold: float = 0.5) -> DataFrame:
-    """Per-label decisions and confidences of new descriptions from a recorded run."""
-    scored, info = scored_incoming(spark, data_dir, run_id, threshold)
+                            threshold: float = 0.5, removed: Observation | None = None
+                            ) -> DataFrame:
+    """Per-label decisions and confidences of new descriptions from a recorded run.
+
+    ``removed`` tells how many rows were left out as empty (see ``kept_descriptions``).
+    """
+    scored, info = scored_incoming(spark, data_dir, run_id, threshold, removed)
     return S.prediction_columns(scored, info.labels, INCOMING_KEEP)
 
 
@@ -103,13 +108,13 @@ def rescore_tracker_rows(spark: SparkSession, data_dir: str, run_id: str = DEFAU
 
 def prediction_maps(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN,
                     threshold: float = 0.5) -> DataFrame:
-    scored, info = scored_incoming(spark, data_dir, run_id, threshold, report_removed=False)
+    scored, info = scored_incoming(spark, data_dir, run_id, threshold)
     return S.prediction_maps(scored, info.labels, "desc_id", "description")
 
 
 def positive_label_rows(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN,
                         threshold: float = 0.5) -> DataFrame:
-    scored, info = scored_incoming(spark, data_dir, run_id, threshold, report_removed=False)
+    scored, info = scored_incoming(spark, data_dir, run_id, threshold)
     return S.positive_labels(scored, info.labels, "desc_id")
 
 
@@ -182,15 +187,23 @@ def prediction_report(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_
     """
     info = run_info(spark, data_dir, run_id)
     base = f"{out_dir or new_run_dir(spark, 'reports')}/{report_folder(run_at)}"
-    predict_from_run_scores(spark, data_dir, run_id, threshold).write.parquet(f"{base}/Predictions")
-    written = spark.read.parquet(f"{base}/Predictions")
+    write_report(predict_from_run_scores(spark, data_dir, run_id, threshold), info, threshold,
+                 run_at, base)
+    return (spark.read.parquet(f"{base}/Summary_Statistics")
+            .withColumnRenamed("Prediction_Rate_%", "Prediction_Rate_pct"))
+
+
+def write_report(predictions: DataFrame, info: RunInfo, threshold: float, run_at: dt.datetime,
+                 base: str) -> DataFrame:
+    """Write the three tables of a prediction report under ``base``; return the predictions."""
+    predictions.write.parquet(f"{base}/Predictions")
+    written = predictions.sparkSession.read.schema(predictions.schema).parquet(f"{base}/Predictions")
     stats = S.prediction_summary(written, info.labels)
     (stats.orderBy("position").drop("position")
      .withColumnRenamed("Prediction_Rate_pct", "Prediction_Rate_%")
      .coalesce(1).write.parquet(f"{base}/Summary_Statistics"))
     model_info(written, info, threshold, run_at).coalesce(1).write.parquet(f"{base}/Model_Info")
-    return (spark.read.parquet(f"{base}/Summary_Statistics")
-            .withColumnRenamed("Prediction_Rate_%", "Prediction_Rate_pct"))
+    return written
 
 
 # --------------------------------------------------------------------------- checks
@@ -254,12 +267,7 @@ def merge_latest_scores(spark: SparkSession, scores: DataFrame, runs: DataFrame,
     The table keeps each row's run-id set (bounded by the number of runs), so
     merging the same rows twice changes nothing.
     """
-    try:
-        current = spark.read.parquet(table_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        current = None
+    current = read_current(spark, table_path)
     fresh = latest_scores(scores, runs)
     if current is not None:
         fresh = fresh.unionByName(current)
@@ -270,9 +278,7 @@ def merge_latest_scores(spark: SparkSession, scores: DataFrame, runs: DataFrame,
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("_run_ids")))).alias("_run_ids")
         ).select("target", "row_id", "b.run_id", "b.scored_at", "b.logits",
                  F.size("_run_ids").cast("bigint").alias("runs"), "b._trained_at", "_run_ids")
-    merged = fresh.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    return write_next(fresh, table_path)
 
 
 def latest_score_per_row(spark: SparkSession, data_dir: str, table_path: str | None = None

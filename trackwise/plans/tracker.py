@@ -16,6 +16,7 @@ from trackwise.operators.tracker import SNAPSHOTS_COL, upsert_snapshots
 from trackwise.session import new_run_dir
 from trackwise.sources.csv import write_csv
 from trackwise.sources.tables import load_table
+from trackwise.sources.versions import read_current, write_next
 
 TRACKER = "tracker_rows"
 
@@ -87,21 +88,8 @@ def export_training_set(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def merge_tracker(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
-    """Merge snapshot rows into the current table at ``table_path``.
-
-    The merged result is checkpointed (to the session's checkpoint folder)
-    before the table is overwritten, so the write never reads the files it
-    replaces. Returns the current table as stored.
-    """
-    try:
-        current = spark.read.parquet(table_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        current = None
-    merged = upsert_snapshots(batch, current).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    """Merge snapshot rows into the table at ``table_path`` and return its next version."""
+    return write_next(upsert_snapshots(batch, read_current(spark, table_path)), table_path)
 
 
 def upsert_tracker_snapshots(spark: SparkSession, data_dir: str, table_path: str | None = None

@@ -7,9 +7,9 @@ emitted as text exactly as stored (shared or inline strings, numbers as
 written, booleans as TRUE/FALSE); empty cells are null. Each output row
 carries its file name (``_file``) and 1-based sheet row (``_row``).
 
-The header is found with a one-file job unless ``columns`` is given; every
-file is then mapped by its own header names, so files may order columns
-differently.
+Every file is mapped by its own headings, so files may order columns
+differently. Unless ``columns`` names the headings to read, decoded rows are
+written once with their headings, and the result has the columns of all files.
 """
 
 from __future__ import annotations
@@ -233,20 +233,39 @@ def _decoder(names: Sequence[str], sheet: int | str, header_row: int, usecols: s
     return decode
 
 
-def _one_file_per_task(spark: SparkSession, path: str, glob: str) -> DataFrame:
+def _spread_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """Path and content of every workbook, dealt to as many tasks as there are files.
+
+    A hash of the path names the task, so the contents are read once, without
+    a pass that samples them.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option(
         "recursiveFileLookup", "true").load(path)
-    n = files.select("path").count()
+    n = len(files.inputFiles())
     if n == 0:
         raise FileNotFoundError(f"no workbook files under {path}")
-    # Range partitioning on distinct paths gives each task exactly one file.
-    return files.select("path", "content").repartitionByRange(n, "path")
+    task = F.pmod(F.xxhash64("path"), F.lit(n)).cast("int")
+    return files.select("path", "content").repartitionById(n, task)
+
+
+def _reject_incomplete(rows: DataFrame, header_row: int, min_columns: int,
+                       require: Sequence[str]) -> None:
+    """Raise if a workbook has too few columns or lacks a required heading."""
+    headings = F.transform(F.map_keys("cells"), lambda h: F.lower(F.btrim(h)))
+    lacking = [~F.array_contains(headings, name.lower()) for name in require]
+    wrong = F.size("cells") < min_columns
+    for lacks in lacking:
+        wrong = wrong | lacks
+    found = rows.where((F.col("_row") == header_row) & wrong).select("_file").limit(5).collect()
+    if found:
+        needs = f"at least {min_columns} columns" + (f" and headings {list(require)}" if require else "")
+        raise ValueError(f"workbooks need {needs}; not so: {sorted(r[0] for r in found)}")
 
 
 def read_workbooks(spark: SparkSession, path: str, sheet: int | str = 0, header_row: int = 1,
                    usecols: str | None = None, columns: Sequence[str] | None = None,
-                   glob: str = "*.[xX][lL][sS][xX]", fixed: Mapping[int, str] | None = None
-                   ) -> DataFrame:
+                   glob: str = "*.[xX][lL][sS][xX]", fixed: Mapping[int, str] | None = None,
+                   min_columns: int = 0, require: Sequence[str] = ()) -> DataFrame:
     """All data rows of one sheet of every workbook under ``path``, as text.
 
     ``sheet`` is a 0-based position or a sheet name; ``header_row`` is the
@@ -257,10 +276,11 @@ def read_workbooks(spark: SparkSession, path: str, sheet: int | str = 0, header_
     With ``columns``, only those headings are read. Without, every column of
     every file is kept: the result has the union of all files' headings, in
     the order of their positions. ``fixed`` then names columns by 0-based
-    position, whatever their headings.
+    position, whatever their headings, and a workbook with fewer than
+    ``min_columns`` columns or without a heading in ``require`` is an error.
     """
     ship_package(spark)
-    files = _one_file_per_task(spark, path, glob)
+    files = _spread_files(spark, path, glob)
     if columns is not None:
         names = list(columns)
         schema = T.StructType([T.StructField("_file", T.StringType()),
@@ -271,6 +291,8 @@ def read_workbooks(spark: SparkSession, path: str, sheet: int | str = 0, header_
     files.mapInPandas(_all_columns_decoder(sheet, header_row, usecols, fixed or {}),
                       "_file string, _row int, cells map<string, string>").write.parquet(decoded)
     rows = spark.read.parquet(decoded)
+    if min_columns or require:
+        _reject_incomplete(rows, header_row, min_columns, require)
     found = (rows.where(F.col("_row") == header_row).select(F.explode("cells").alias("name", "at"))
              .groupBy("name").agg(F.min(F.col("at").cast("int")).alias("at"))
              .orderBy("at", "name").collect())

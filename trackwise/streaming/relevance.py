@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from trackwise.sources.versions import read_current, write_next
+
 LATE_AFTER = "INTERVAL 7 DAYS"
 
 
@@ -45,7 +47,7 @@ def start_relevance_by_day(spark: SparkSession, enriched_dir: str, out_dir: str,
     counts_path = f"{out_dir}/counts"
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_path)
+        write_next(batch, counts_path)
 
     counted = (rows.filter(~F.col("_late"))
                .select("article_id", utc_day("published_at").alias("day"), "relevant")
@@ -59,5 +61,4 @@ def start_relevance_by_day(spark: SparkSession, enriched_dir: str, out_dir: str,
 
 
 def read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/counts").select("day", "relevant",
-                                                          F.col("n").cast("bigint"))
+    return read_current(spark, f"{out_dir}/counts").select("day", "relevant", "n")

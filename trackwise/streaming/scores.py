@@ -1,10 +1,13 @@
 """Continuous labelling: descriptions and their run scores arrive as streams.
 
-A description is emitted in the micro-batch where the later of its two
-inputs (the description, its first usable score row) arrives, so each
-desc_id is written exactly once whatever the arrival order. Output
-partitions are keyed by batch id and overwritten on a re-run, which keeps
-restarts free of duplicates.
+The two streams are joined by Structured Streaming, whose state keeps each
+description until its score arrives and each score until its description
+does. Repeated deliveries of a score count once. Predictions go to a file
+sink, so every description is written exactly once, also after a restart.
+
+There is no bound on how late the other side may arrive, so the state holds
+one entry for each description and score. On large streams keep it in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -14,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from trackwise.functions.text import is_blank
 from trackwise.operators import scores as S
-from trackwise.streaming.state import BATCH, BucketedTable, touched_buckets
+from trackwise.operators.prepare import drop_blank_text
+from trackwise.streaming.changes import source
 
 INCOMING_KEEP = ["desc_id", "description", "source", "batch_id", "submitted_at"]
 
@@ -24,68 +27,21 @@ INCOMING_KEEP = ["desc_id", "description", "source", "batch_id", "submitted_at"]
 def start_score_stream(spark: SparkSession, incoming_dir: str, scores_dir: str, out_dir: str,
                        incoming_schema: T.StructType, scores_schema: T.StructType,
                        labels: list[str], run_id: str, threshold: float = 0.5,
-                       buckets: int = 64, max_files_per_trigger: int | None = None,
+                       max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Start continuous scoring from a recorded run; predictions go to ``out_dir/predictions``."""
-    desc_state = BucketedTable(f"{out_dir}/state_incoming", "desc_id", buckets, by_batch=True)
-    score_state = BucketedTable(f"{out_dir}/state_scores", "desc_id", buckets, by_batch=True)
-    out_path = f"{out_dir}/predictions"
-    inc_cols = [f.name for f in incoming_schema.fields]
-
-    def source(folder, schema):
-        r = spark.readStream.schema(schema)
-        if max_files_per_trigger:
-            r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-        return r.parquet(folder)
-
-    descs = source(incoming_dir, incoming_schema).filter(
-        F.col("description").isNotNull() & ~is_blank("description"))
-    scores = (source(scores_dir, scores_schema)
-              .filter((F.col("run_id") == run_id) & (F.col("target") == "incoming")
-                      & F.col("logits").isNotNull() & (F.size("logits") == len(labels))))
-    d_type = T.StructType([incoming_schema[c] for c in inc_cols])
-    s_type = T.ArrayType(T.DoubleType())
-    events = (descs.select(F.col("desc_id"), F.struct(*inc_cols).alias("d"),
-                           F.lit(None).cast(s_type).alias("logits"))
-              .unionByName(scores.select(F.col("row_id").alias("desc_id"),
-                                         F.lit(None).cast(d_type).alias("d"), "logits")))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            touched = touched_buckets(batch, "desc_id", buckets)
-            if not touched:
-                return
-            desc_state.write(batch.filter(F.col("d").isNotNull()).select("d.*"), batch_id)
-            score_state.write(batch.filter(F.col("logits").isNotNull()).select("desc_id", "logits"),
-                              batch_id)
-            ids = batch.select("desc_id").distinct()
-            d = desc_state.read(spark, touched)
-            s = score_state.read(spark, touched)
-            if d is None or s is None:
-                return
-            first_d = (d.join(ids, "desc_id", "left_semi").groupBy("desc_id")
-                       .agg(F.min(BATCH).alias("_d_batch"),
-                            F.min_by(F.struct(*inc_cols), F.col(BATCH)).alias("d")))
-            first_s = (s.join(ids, "desc_id", "left_semi").groupBy("desc_id")
-                       .agg(F.min(BATCH).alias("_s_batch"),
-                            F.min_by("logits", F.col(BATCH)).alias("logits")))
-            ready = (first_d.join(first_s, "desc_id")
-                     .filter(F.greatest("_d_batch", "_s_batch") == batch_id)
-                     .select("d.*", "logits"))
-            predictions = S.prediction_columns(S.with_scores(ready, "logits", threshold), labels,
-                                               INCOMING_KEEP)
-            (predictions.withColumn("_emitted_in", F.lit(int(batch_id))).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("_emitted_in")
-             .parquet(out_path))
-        finally:
-            batch.unpersist()
-
-    writer = (events.writeStream.foreachBatch(process)
+    descriptions = drop_blank_text(source(spark, incoming_dir, incoming_schema,
+                                          max_files_per_trigger), "description")
+    scores = (source(spark, scores_dir, scores_schema, max_files_per_trigger)
+              .where((F.col("run_id") == run_id) & (F.col("target") == "incoming")
+                     & (F.size("logits") == len(labels)))
+              .select(F.col("row_id").alias("desc_id"), "logits").dropDuplicates(["desc_id"]))
+    ready = S.with_scores(descriptions.join(scores, "desc_id"), "logits", threshold)
+    writer = (S.prediction_columns(ready, labels, INCOMING_KEEP).writeStream.format("parquet")
+              .option("path", f"{out_dir}/predictions")
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/predictions").drop("_emitted_in")
+    return spark.read.parquet(f"{out_dir}/predictions")

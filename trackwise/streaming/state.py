@@ -1,116 +1,13 @@
-"""Bucketed tables that micro-batches update idempotently.
-
-Streaming jobs whose result for a key depends on rows that may arrive in
-any order (an article and its replies, a description and its score) keep
-their inputs as state tables partitioned by ``bucket`` (a hash of the key)
-and by micro-batch id. Each micro-batch:
-
-1. writes its own rows under its batch id (overwriting only those
-   partitions, so a batch re-run after a restart replaces itself instead of
-   adding duplicates), then
-2. recomputes the result for the buckets it touched and overwrites just
-   those output partitions.
-
-The output of a bucket is a pure function of the state, so recomputing it
-is always safe; the work per batch scales with the buckets touched, not
-with the whole history.
-"""
+"""Hash buckets that tables are partitioned by, so a run can rewrite a part of them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BUCKET = "bucket"
-BATCH = "_micro_batch"
 
 
 def bucket_of(key: str | Column, buckets: int) -> Column:
     k = F.col(key) if isinstance(key, str) else key
     return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-class BucketedTable:
-    """A Parquet table partitioned by key bucket (and optionally batch id)."""
-
-    def __init__(self, path: str, key: str, buckets: int, by_batch: bool):
-        self.path = path
-        self.key = key
-        self.buckets = buckets
-        self.by_batch = by_batch
-
-    def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, bucket_of(self.key, self.buckets))
-
-    def write(self, df: DataFrame, batch_id: int | None = None) -> None:
-        """Overwrite only the partitions this data belongs to (nothing when empty)."""
-        if df.isEmpty():
-            return
-        staged = self.with_bucket(df) if BUCKET not in df.columns else df
-        parts = [BUCKET]
-        if self.by_batch:
-            staged = staged.withColumn(BATCH, F.lit(int(batch_id)))
-            parts.append(BATCH)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.path))
-
-    def read(self, spark: SparkSession, buckets: Sequence[int] | None = None
-             ) -> DataFrame | None:
-        """The rows of some buckets (partition-pruned), or None before the first write."""
-        if not _exists(spark, self.path):
-            return None
-        try:
-            df = spark.read.parquet(self.path)
-        except Exception as exc:
-            if "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        if buckets is not None:
-            df = df.filter(F.col(BUCKET).isin([int(b) for b in buckets]))
-        return df
-
-
-def touched_buckets(df: DataFrame, key: str, buckets: int) -> list[int]:
-    """Distinct buckets of a micro-batch (at most ``buckets`` values)."""
-    return sorted(r[0] for r in df.select(bucket_of(key, buckets).alias("b")).distinct().collect())
-
-
-def replace_buckets(result: DataFrame, table: BucketedTable, touched: Sequence[int]) -> None:
-    """Write a recomputed result for the touched buckets.
-
-    Dynamic overwrite only replaces partitions present in the data, so a
-    bucket whose result became empty would keep its old files; such a
-    bucket is written as one marker row (``_empty_bucket``) instead.
-    """
-    staged = result if BUCKET in result.columns else table.with_bucket(result)
-    present = staged.select(BUCKET).distinct()
-    missing = [b for b in touched if b not in {r[0] for r in present.collect()}]
-    if missing:
-        spark = result.sparkSession
-        blanks = spark.createDataFrame([(b,) for b in missing], f"{BUCKET} int")
-        for c in result.columns:
-            if c != BUCKET:
-                blanks = blanks.withColumn(c, F.lit(None).cast(result.schema[c].dataType))
-        blanks = blanks.withColumn("_empty_bucket", F.lit(True))
-        staged = staged.withColumn("_empty_bucket", F.lit(False)).unionByName(
-            blanks.select(*staged.columns, "_empty_bucket"))
-    else:
-        staged = staged.withColumn("_empty_bucket", F.lit(False))
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table.path))
-
-
-def read_result(spark: SparkSession, table: BucketedTable) -> DataFrame | None:
-    df = table.read(spark)
-    if df is None:
-        return None
-    return df.filter(~F.col("_empty_bucket")).drop("_empty_bucket", BUCKET)
