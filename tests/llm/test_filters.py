@@ -109,6 +109,17 @@ def test_quality_scores_of_odd_rows(odd_docs, odd_rows, no_docs):
 
 
 def test_samples_are_bounded_and_repeatable(spark):
-    df = spark.range(5000).selectExpr("id doc_id", "cast(id % 2 as int) y", "'some text' text")
-    one, two = (labelled_excerpts(df.repartition(n), "y", 50, 3, 4) for n in (2, 7))
+    df = spark.range(5000).selectExpr("id doc_id", "cast(id % 2 as int) y",
+                                      "concat('start ', repeat('middle ', 50), 'end') text")
+    one, two = (labelled_excerpts(df.repartition(n), df.repartition(n), "y", 50, 3, 4)
+                for n in (2, 7))
     assert one == two and 50 < len(one) <= 200
+    assert all(len(xs) == 3 and all(len(x) == 4 for x in xs) for _, xs in one)
+    starts = {x for _, xs in one for x in xs}
+    assert len(starts) > 5
+
+
+def test_every_label_is_in_the_sample(spark):
+    df = spark.range(3000).selectExpr("id doc_id", "cast(id % 300 as string) y", "'text' text")
+    found = {y for y, _ in labelled_excerpts(df, df, "y", 10, 3, 4)}
+    assert found == {str(i) for i in range(300)}

@@ -44,10 +44,30 @@ def test_base_scores_and_odd_rows(odd_docs, odd_rows, no_docs):
                        sum(math.log10((c[t] + 0.1) / low) for t in w)) for _, w in tokens)
     got = sorted((r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in found)
     assert all(a[:3] == b[:3] and math.isclose(a[3], b[3]) for a, b in zip(got, expected, strict=True))
-    assert all(math.isfinite(r.score) and r.score < 0 for r in found)
+    assert all(math.isfinite(r.score) and r.mixed_score < 0 for r in found)
     assert likelihood.score_texts(no_docs, training, PIECES).count() == 0
 
 
+def test_document_scores_are_sums_over_spellings(spark, lattice):
+    """Without training texts the vocabulary's own weights spell all words."""
+    texts = ["The größe other", "z z the", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = likelihood.score_texts(docs, F.lit(False), PIECES, frequent=2).collect()
+    number = {p: i for i, p in enumerate(lattice.pieces)}
+
+    def total(text: bytes) -> float:
+        return 1.0 if not text else sum(
+            math.exp(lattice.weights[number[text[:i]]]) * total(text[i:])
+            for i in range(1, len(text) + 1) if text[:i] in number)
+
+    for r in found:
+        words = texts[r.doc_id].encode().lower().split()
+        expected = math.log10(likelihood.END_SHARE) + sum(
+            math.log10((1 - likelihood.END_SHARE) * total(b" " + w)
+                       * math.exp(lattice.weights[-1])) for w in words)
+        assert math.isclose(r.score, expected, rel_tol=1e-9)
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "CELL_VECTORS", 70)
     monkeypatch.setattr(nearest, "CELL_QUERIES", 4)

@@ -23,7 +23,9 @@ def library_ids(path: str, texts: list[str]) -> list[list[int]]:
 
 def test_ids_equal_the_library_on_odd_and_endless_words(coder, odd_rows):
     r = random.Random(3)
-    texts = [x[1] or "" for x in odd_rows] + ["ΣΑΣ İß ǅ á\xa0x\x1cy ﬁ①", "don't'll's", "a" * 3001]
+    texts = [x[1] or "" for x in odd_rows] + ["ΣΑΣ İß ǅ á\xa0x\x1cy ﬁ①", "don't'll's", "a" * 3001,
+                                                # Letters of Unicode 16.
+                                                "x\u1c89y \U00010d50Z"]
     texts += ["".join(r.choice(letters) for _ in range(n)) for n in (200, 600, 5000)
               for letters in ("ab", "thereinganon", "abcdefghijklmnopqrstuvwxyz")]
     assert [coder.encode(t) for t in texts] == library_ids(WORDS, texts)
@@ -119,3 +121,8 @@ def test_packed_pieces_are_whole_and_gapless(odd_docs, odd_rows, no_docs):
     assert sum(r.length for r in found) == total
     assert all(r.length == 2048 for r in found if r.piece > 0)
     assert packing.pack_texts(no_docs, BYTES).count() == 0
+
+
+def test_endless_blanks_are_encoded_like_the_library():
+    text = "a" + " " * 1_200_000 + "b"
+    assert packing.byte_level_encoder(BYTES)(text).tolist() == library_ids(BYTES, [text])[0]

@@ -8,7 +8,8 @@ that long; tokens that end far enough before the window's end are final and
 leave it, so memory stays constant however long a run of letters is.
 
 Vocabulary files are those of the ``tokenizers`` library whose words carry an
-end mark. Ids equal the library's. Words recur, so their ids are kept in a
+end mark. Ids equal the library's, which also encodes the rare words with
+characters newer than Python's tables. Words recur, so their ids are kept in a
 bounded cache. Null texts count as empty: no tokens.
 """
 
@@ -53,6 +54,12 @@ def symbols_of(piece: str) -> str:
     return piece.encode().decode("latin-1").translate(SYMBOLS)
 
 
+def has_new_characters(chunk: bytes) -> bool:
+    """Whether a chunk holds characters newer than Python's tables, whose case and class it lacks."""
+    return not chunk.isascii() and any(
+        unicodedata.category(c) == "Cn" for c in chunk.decode("utf-8", "replace"))
+
+
 def split_pieces(chunk: bytes) -> list[str]:
     """The pieces of a chunk without blanks, normalized, in small letters, as byte symbols.
 
@@ -88,6 +95,7 @@ class Transducer:
     """Turns words into token ids with the merge list of a vocabulary file."""
 
     def __init__(self, path: str):
+        self.path = path
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in spec["model"]["merges"]]
@@ -133,6 +141,8 @@ class Transducer:
 
     def encode_chunk(self, chunk: bytes) -> list[int]:
         """Ids of a stretch of text without blanks."""
+        if has_new_characters(chunk):
+            return library_ids(self.path, chunk.decode("utf-8", "replace"))
         found: list[int] = []
         parts = [chunk]
         if self._split and b"<" in chunk:
@@ -218,6 +228,18 @@ def kept(kind: str, path: str, build: Callable[[], object]):
     return _PER_PROCESS[kind, path]
 
 
+def library_ids(path: str, text: str) -> list[int]:
+    """Ids of a text by the ``tokenizers`` library itself, for what needs its own splitter."""
+    def load():
+        from tokenizers import Tokenizer
+        whole = Tokenizer.from_file(path)
+        whole.no_padding()
+        whole.no_truncation()
+        return whole
+
+    return kept("whole library", path, load).encode(text, add_special_tokens=False).ids
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 

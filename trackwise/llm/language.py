@@ -122,7 +122,7 @@ def train_tagger(sample: list[tuple[str, list[bytes]]], steps: int = 500, batch:
              for label in labels]
     adam = Adam(tagger.params, 0.02)
     for step in range(steps if len(labels) > 1 else 0):
-        target = np.arange(batch) % len(labels)
+        target = (step * batch + np.arange(batch)) % len(labels)
         windows = np.full((batch, length), 32, np.uint8)
         for i, y in enumerate(target):
             x = texts[y][rng.integers(len(texts[y]))]
@@ -167,7 +167,8 @@ def document_languages(spark: SparkSession, data_dir: str, sample_rows: int = 40
     """
     docs = read_table(spark, data_dir, "documents")
     fold = fold_of(F.col("doc_id"), FOLDS)
-    tagger = train_tagger(labelled_excerpts(docs.where(fold != TEST_FOLD), "lang", sample_rows,
-                                            excerpts=3, chars=200))
+    training = docs.where(fold != TEST_FOLD)
+    tagger = train_tagger(labelled_excerpts(training, training, "lang", sample_rows, excerpts=8,
+                                            chars=200))
     return predict_language(docs, tagger).select(
         "doc_id", (fold == TEST_FOLD).alias("held_out"), "lang_pred", "score")

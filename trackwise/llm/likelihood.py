@@ -1,18 +1,20 @@
 """Document likelihood from a lattice of subwords.
 
-A word's probability sums over everything that can spell it: the word itself,
-if the training texts have it, and every way to put it together from the
-pieces of an existing subword vocabulary. The sum runs over a lattice from the
-word's first byte to its last, in log space. The vocabulary's own scores set
-the pieces' first weights; counting how often each piece takes part in the
-training words, over all their spellings, then fits them to the corpus. The
-share of probability that goes to spelled words comes from how many words the
-training texts have only once or twice.
+A word's probability sums over every way to put it together from the pieces of
+an existing subword vocabulary. The sum runs over a lattice from the word's
+first byte to its last, in log space. The vocabulary's own scores set the
+pieces' first weights; counting how often each piece takes part in the
+training words, over all their spellings, then fits them to the corpus.
+
+A second score mixes the lattice with the training texts' word counts, which
+predicts known words better. The share of probability that goes to spelled
+words comes from how many words the training texts have only once or twice.
 
 Word counts cover all training texts and grow with them. The most frequent
 words' scores travel with the tasks (a fixed number), rarer ones are joined.
 Null and blank texts have only their end token. Without training texts all
-words are spelled from the vocabulary's own weights.
+words are spelled from the vocabulary's own weights. Texts and words may have
+any length; a very long word is fitted in parts and scored whole.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ END = b""
 #: Share of the base distribution that the end token has.
 END_SHARE = 0.01
 NEVER = -1e30
+#: Bytes of a word that are fitted together.
+LONGEST_FIT = 4096
 
 
 class PieceLattice:
@@ -172,6 +176,7 @@ def word_counts(docs: DataFrame, training: Column) -> DataFrame:
                     known[END] += 1
                 else:
                     seen.update(words)
+                    seen.add(END)
             new = [w for w in seen if w not in known]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([*known, *new], pa.binary()),
@@ -197,9 +202,11 @@ def fit_pieces(counts: DataFrame, vocabulary: str, rounds: int = 2) -> np.ndarra
         def used(batches, weights=weights):
             own, uses, total = _lattice(vocabulary), np.zeros(size + 1), 0
             for b in large_batches(batches):
-                own.log_probabilities(b.column("word").to_pylist(), weights,
-                                      np.ones(b.num_rows), uses)
-                total += b.num_rows
+                # A lattice keeps all its arcs, about a kilobyte for each byte of a word.
+                parts = [w[i:i + LONGEST_FIT] for w in b.column("word").to_pylist()
+                         for i in range(0, len(w), LONGEST_FIT)]
+                own.log_probabilities(parts, weights, np.ones(len(parts)), uses)
+                total += len(parts)
             uses[size] = total
             some = np.flatnonzero(uses)
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(uses[some])], ["p", "n"])
@@ -216,10 +223,10 @@ def fit_pieces(counts: DataFrame, vocabulary: str, rounds: int = 2) -> np.ndarra
 
 
 def word_scores(counts: DataFrame, vocabulary: str) -> DataFrame:
-    """Per word its count ``c``, log10 ``base`` and log10 ``model`` probability.
+    """Per word its count ``c`` and log10 probabilities: ``base``, ``lattice`` and ``mixed``.
 
-    A count is lowered by a fixed discount; what all discounts free goes to
-    the lattice's spellings.
+    To mix, a count is lowered by a fixed discount; what all discounts free
+    goes to the lattice's spellings.
     """
     weights = fit_pieces(counts, vocabulary)
     total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"),
@@ -241,15 +248,19 @@ def word_scores(counts: DataFrame, vocabulary: str) -> DataFrame:
                 seen = np.log(np.maximum(c - discount, 0) / max(n, 1))
             yield pa.RecordBatch.from_arrays(
                 [b.column("word"), b.column("c"), pa.array(np.log10((c + 0.1) / (n + floor))),
+                 pa.array(spelled / math.log(10)),
                  pa.array(np.logaddexp(seen, math.log(escape) + spelled) / math.log(10))],
-                ["word", "c", "base", "model"])
+                ["word", "c", "base", "lattice", "mixed"])
 
-    return map_batches(counts, scored, "word binary, c long, base double, model double")
+    return map_batches(counts, scored,
+                       "word binary, c long, base double, lattice double, mixed double")
 
 
 def score_texts(docs: DataFrame, training: Column, vocabulary: str, frequent: int = 100_000
                 ) -> DataFrame:
-    """doc_id, n_tokens, n_known, train_tokens, base_score and score of every row.
+    """doc_id, n_tokens, n_known, train_tokens, base_score, score and mixed_score of every row.
+
+    ``score`` is the log10 probability by the lattice alone.
 
     ``frequent`` bounds how many words' scores go to every task.
     """
@@ -261,7 +272,8 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str, frequent: in
     # The last row is for words that are not in the table.
     table = docs.sparkSession.sparkContext.broadcast((
         {bytes(r["word"]): i for i, r in enumerate(top)},
-        np.array([*[(r["c"] > 0, r["base"], r["model"]) for r in top], (0, 0, 0)], float)))
+        np.array([*[(r["c"] > 0, r["base"], r["lattice"], r["mixed"]) for r in top], (0, 0, 0, 0)],
+                 float)))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def summed(batches):
@@ -275,38 +287,36 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str, frequent: in
                 found = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
                 missed = Counter([words[k] for k in np.flatnonzero(found < 0).tolist()])
                 rare += [(row, w, n) for w, n in missed.items()]
-                seen, base, model = values[found].sum(0).tolist()
-                rows.append((len(words), int(seen), base, model))
+                seen, *logs = values[found].sum(0).tolist()
+                rows.append((len(words), int(seen), *logs))
             # One row for each text, then one for each rarer word in it.
             at = [*range(b.num_rows), *[r[0] for r in rare]]
             gap = [None] * len(rare)
-            columns = [[*c, *gap] for c in zip(*rows)] if rows else [[], [], [], []]
+            columns = [[*c, *gap] for c in zip(*rows)] if rows else [[]] * 5
             words = [*[None] * b.num_rows, *[r[1] for r in rare]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part * (1 << 24) + i for i in at], pa.int64()),
                  b.column("doc_id").take(pa.array(at, pa.int64())),
                  pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                 pa.array(columns[2], pa.float64()), pa.array(columns[3], pa.float64()),
-                 pa.array(words, pa.binary()),
+                 *[pa.array(c, pa.float64()) for c in columns[2:]], pa.array(words, pa.binary()),
                  pa.array([*[None] * b.num_rows, *[r[2] for r in rare]], pa.int64())],
-                ["row", "doc_id", "n_tokens", "n_known", "base", "model", "word", "n"])
+                ["row", "doc_id", "n_tokens", "n_known", "base", "lattice", "mixed", "word", "n"])
 
     sums = written(
         map_batches(docs.select("doc_id", "text"), summed,
                     f"row long, doc_id {kind}, n_tokens long, n_known long, base double, "
-                    "model double, word binary, n long")
+                    "lattice double, mixed double, word binary, n long")
         .withColumn("task", F.spark_partition_id()), "text-sums")
     rare = (sums.where("word is not null").select("task", "row", "doc_id", "word", "n")
             .join(scores, "word").select(
                 "task", "row", "doc_id", F.lit(0).cast("long").alias("n_tokens"),
                 F.when(F.col("c") > 0, F.col("n")).otherwise(0).alias("n_known"),
-                (F.col("base") * F.col("n")).alias("base"),
-                (F.col("model") * F.col("n")).alias("model")))
+                *[(F.col(c) * F.col("n")).alias(c) for c in ("base", "lattice", "mixed")]))
     whole = sums.where("word is null").select(rare.columns)
     return (whole.unionByName(rare).groupBy("task", "row", "doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"),
-        F.sum("model").alias("score")).drop("task", "row"))
+        F.sum("lattice").alias("score"), F.sum("mixed").alias("mixed_score")).drop("task", "row"))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str, folder: str | None = None
@@ -316,4 +326,4 @@ def document_likelihoods(spark: SparkSession, data_dir: str, folder: str | None
     found = score_texts(read_table(spark, data_dir, "documents"), ~held_out,
                         vocabulary_path("piece_bpe_32k.model", folder))
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-                        "train_tokens", "base_score", "score")
+                        "train_tokens", "base_score", "score", "mixed_score")

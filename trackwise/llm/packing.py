@@ -9,19 +9,21 @@ pattern is repeated while its lengths last. Pieces then find their places by
 their rank among the pieces of equal length.
 
 Null and empty texts hold their end id alone. Repeated rows are packed like
-any other rows. Columns of the input beside the length are kept.
+any other rows. Columns of the input beside the length are kept. A text of any
+length is encoded whole, in one task.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackwise.llm.bpe import SYMBOLS, kept, vocabulary_path
+from trackwise.llm.bpe import SYMBOLS, kept, library_ids, vocabulary_path
 from trackwise.llm.common import map_batches, read_table, utf8_view, written
 
 SEQUENCE = 2048
@@ -29,8 +31,8 @@ END_ID = 0
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
-def byte_level_encoder(path: str):
-    """A fast encoder of a byte-level BPE vocabulary file of the ``tokenizers`` library.
+def byte_level_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids by a vocabulary file of the ``tokenizers`` library.
 
     Such a vocabulary's ids are its merge ranks, which is all that ``tiktoken``
     needs; ids equal those of ``tokenizers``.
@@ -44,22 +46,31 @@ def byte_level_encoder(path: str):
     byte_of = {s: b for b, s in SYMBOLS.items()}
     ranks = {bytes(byte_of[s] for s in token): i for token, i in spec["model"]["vocab"].items()
              if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks,
-                             special_tokens=special)
+    quick = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks,
+                              special_tokens=special)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return quick.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # Its splitter gives up on runs of about a million blanks.
+            return np.array(library_ids(path, text), np.uint32)
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE, end_id: int = END_ID
                  ) -> DataFrame:
     """Documents as pieces of at most ``size`` tokens; only the first of several may be shorter."""
     def pieces(batches):
-        coder = kept("byte-level", vocabulary, lambda: byte_level_encoder(vocabulary))
+        encode = kept("byte-level", vocabulary, lambda: byte_level_encoder(vocabulary))
         end = np.array([end_id], "<u4")
         for b in batches:
             data, starts, ends = utf8_view(b.column("text"))
             rows, found = [], []
             for row, (start, stop) in enumerate(zip(starts.tolist(), ends.tolist())):
                 text = data[start:stop].tobytes().decode()
-                ids = np.append(coder.encode_to_numpy(text, allowed_special="all"), end)
+                ids = np.append(encode(text), end)
                 at, number, step = 0, 0, len(ids) % size or size
                 while at < len(ids):
                     part = ids[at:at + step].astype("<u4").tobytes()

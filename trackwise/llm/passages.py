@@ -165,14 +165,14 @@ def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
 
 def cut_copied_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Every row of ``docs`` with its columns; copies of passages are cut from ``text``."""
-    spans, mark = free_name(docs, "spans"), free_name(docs, "mark")
+    spans, mark, owner, of_text = (free_name(docs, x) for x in ("spans", "mark", "owner", "of_text"))
     copies = (shared_passages(docs, min_words).where("is_copy")
-              .groupBy(F.col("doc_id").alias("span_of"), F.col("text_mark").alias("span_mark"))
-              .agg(F.collect_list(F.struct("start_word", "end_word")).alias("found")))
+              .groupBy(F.col("doc_id").alias(owner), F.col("text_mark").alias(of_text))
+              .agg(F.collect_list(F.struct("start_word", "end_word")).alias(spans)))
     marked = docs.withColumn(mark, F.crc32(F.col("text").cast("binary")).bitwiseAND(0x7FFFFFFF))
-    found = marked.join(copies, (F.col("doc_id") == F.col("span_of"))
-                        & (F.col(f"`{mark}`") == F.col("span_mark")), "left")
-    rows = found.select(*[marked[f"`{c}`"] for c in docs.columns], F.col("found").alias(spans))
+    found = marked.join(copies, (F.col("doc_id") == F.col(owner))
+                        & (F.col(mark) == F.col(of_text)), "left")
+    rows = found.select(*[F.col(f"`{c}`") for c in docs.columns], spans)
     index = docs.columns.index("text")
 
     def cut(batches):

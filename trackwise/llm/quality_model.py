@@ -133,10 +133,9 @@ def learned_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 1500) -
 
     ``sample_rows`` bounds the training texts of each label.
     """
-    known = labels.where(F.col("quality").isNotNull()).select("doc_id", "quality")
-    rows = (docs.select("doc_id", "text").where(fold_of(F.col("doc_id"), FOLDS) != TEST_FOLD)
-            .join(known, "doc_id"))
-    return train_quality(labelled_excerpts(rows, "quality", sample_rows, excerpts=4, chars=300))
+    training = fold_of(F.col("doc_id"), FOLDS) != TEST_FOLD
+    return train_quality(labelled_excerpts(docs.where(training), labels.where(training), "quality",
+                                           sample_rows, excerpts=12, chars=300))
 
 
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,41 +6,49 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Training texts of all labels together, unless there are more labels than this.
+ALL_ROWS = 100_000
 
-def labelled_excerpts(df: DataFrame, label: str, rows_per_label: int, excerpts: int, chars: int,
-                      max_labels: int = 200, key: str = "doc_id", text: str = "text"
-                      ) -> list[tuple[object, list[bytes]]]:
-    """At most ``rows_per_label`` documents of each label, as excerpts of ``chars`` characters.
 
-    Documents are picked by a hash of their key, so the same table gives the
-    same sample however it is partitioned, and copies of a text under many
-    keys weigh no more than they do in the table. Excerpts are spread evenly
-    from a text's start to its end. The result is bounded by the parameters:
-    ``max_labels`` (the most frequent labels) x ``rows_per_label`` texts.
+def _share(*parts: object) -> Column:
+    """A number from 0 to 1 (exclusive) that depends on ``parts`` alone."""
+    return F.pmod(F.xxhash64(*parts), F.lit(1 << 30)) / F.lit(1 << 30)
+
+
+def labelled_excerpts(docs: DataFrame, labels: DataFrame, label: str, rows_per_label: int,
+                      excerpts: int, chars: int) -> list[tuple[object, list[bytes]]]:
+    """About ``rows_per_label`` documents of each label, as excerpts of ``chars`` characters.
+
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
+    ``label``. Documents are picked by a hash of their id, so the same tables
+    give the same sample however they are partitioned. They are picked from
+    ids and labels alone; only then are the texts of those few read. Excerpts
+    start anywhere in the whole text; a text shorter than all of them together
+    is taken whole. The result is bounded by the parameters, and every label
+    is in it: with very many labels, each has fewer documents.
     """
-    df = df.where(F.col(label).isNotNull() & (F.length(text) > 0))
-    counts = (df.groupBy(label).count().orderBy(F.desc("count"), label).limit(max_labels)
-              .collect())
+    filled = docs.where(F.length("text") > 0).select("doc_id")
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("y"))
+    known = known.join(filled, "doc_id").distinct()
+    counts = known.groupBy("y").count().collect()
     if not counts:
         return []
-    draw = (F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / F.lit(1 << 30))
-    share = F.lit(0.0)
-    for value, number in counts:
-        share = F.when(F.col(label) == F.lit(value), min(1.0, rows_per_label / number)
-                       ).otherwise(share)
-    spare = F.greatest(F.length(text) - chars, F.lit(0))
-
-    def excerpt(i: int) -> Column:
-        return F.substring(F.col(text), (spare * i / max(1, excerpts - 1)).cast("int") + 1,
-                           F.lit(chars))
-
-    # A text no longer than an excerpt gives one.
-    parts = F.when(spare == 0, F.array(F.col(text))).otherwise(
-        F.array(*[excerpt(i) for i in range(excerpts)]))
-    rows = (df.where(draw < share).select(F.col(label).alias("y"), parts.alias("x"),
-                                          F.col(key).alias("k"))
-            .orderBy("k", "y").limit(2 * rows_per_label * len(counts)).collect())
-    return [(r.y, [x.encode() for x in r.x]) for r in rows]
+    each = max(1, min(rows_per_label, ALL_ROWS // len(counts)))
+    spark = docs.sparkSession
+    shares = spark.createDataFrame([(r.y, min(1.0, each / r["count"])) for r in counts],
+                                   f"y {known.schema['y'].dataType.simpleString()}, share double")
+    # At most ``each`` rows a label are expected; the limit holds off a freak draw.
+    picked = (known.join(F.broadcast(shares), "y").where(_share("doc_id", F.lit("sample")) < F.col("share"))
+              .select("doc_id", "y").orderBy("doc_id", "y").limit(2 * each * len(counts)).collect())
+    chosen = spark.createDataFrame(picked, known.select("doc_id", "y").schema)
+    spare = F.length("text") - chars
+    parts = F.when(F.length("text") <= excerpts * chars, F.array("text")).otherwise(F.array(*[
+        F.substring("text", (spare * _share("doc_id", F.lit(i))).cast("int") + 1, F.lit(chars))
+        for i in range(excerpts)]))
+    rows = (docs.select("doc_id", "text").where(F.length("text") > 0)
+            .join(F.broadcast(chosen), "doc_id")
+            .select("doc_id", "y", parts.alias("x")).collect())
+    return [(r.y, [x.encode() for x in r.x]) for r in sorted(rows)]
 
 
 class Adam:

@@ -25,7 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackwise.llm.bpe import ChunkCache, kept, split_pieces, vocabulary_path
+from trackwise.llm.bpe import (ChunkCache, has_new_characters, kept, library_ids, split_pieces,
+                               vocabulary_path)
 from trackwise.llm.common import map_batches, read_table, utf8_view
 from trackwise.session import new_run_dir
 
@@ -37,17 +38,14 @@ def library_cache(path: str) -> ChunkCache:
     """Ids of text chunks from the ``tokenizers`` library, as little-endian 32-bit integers.
 
     Words recur, so the library's model sees each only once while it is kept.
-    Chunks that may hold a special token take the library's whole path.
+    Chunks that may hold a special token or a new character take the library's whole path.
     """
     from tokenizers import Tokenizer
-    whole = Tokenizer.from_file(path)
-    whole.no_padding()
-    whole.no_truncation()
-    model = whole.model
+    model = Tokenizer.from_file(path).model
 
     def ids(chunk: bytes) -> bytes:
-        if b"<" in chunk:
-            found = whole.encode(chunk.decode(), add_special_tokens=False).ids
+        if b"<" in chunk or has_new_characters(chunk):
+            found = library_ids(path, chunk.decode())
         else:
             found = [t.id for piece in split_pieces(chunk) for t in model.tokenize(piece)]
         return pack(f"<{len(found)}I", *found)
