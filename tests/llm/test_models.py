@@ -70,7 +70,8 @@ def test_document_scores_are_sums_over_spellings(spark, lattice):
 
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "CELL_VECTORS", 70)
-    monkeypatch.setattr(nearest, "CELL_QUERIES", 4)
+    monkeypatch.setattr(nearest, "PART_VECTORS", 50)
+    monkeypatch.setattr(nearest, "PART_QUERIES", 4)
     rng = np.random.default_rng(4)
     rows = [(i, rng.normal(size=6).round(1).tolist()) for i in range(300)]
     rows += [(i, rows[9][1]) for i in range(300, 420)]
@@ -88,3 +89,34 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     few = df.where("vec_id < 3")
     assert nearest.nearest_vectors(few, few.where("vec_id = 0"), 5).count() == 2
     assert nearest.nearest_vectors(few.limit(0), few.limit(0), 5).count() == 0
+
+
+def test_cutoffs_skip_cells_but_no_answer():
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(30, 16)) * 300
+    v = np.floor(centres[rng.integers(0, 30, 3000)] + rng.normal(size=(3000, 16)) * 20)
+    cells = nearest.Cells(v[:60].tolist())
+    own, far = cells.place(v)
+    for i in range(60):
+        cells.radius[i] = far[own == i].max(initial=0)
+    visited = 0
+    for q in v[::50]:
+        products = v @ q
+        [home] = cells.reachable(q, None)
+        cutoff = np.sort(products[own == home])[-5:][0] if (own == home).sum() >= 5 else -np.inf
+        reached = cells.reachable(q, cutoff)
+        visited += len(reached)
+        assert set(own[products >= cutoff]) <= set(reached)
+    assert visited < 0.5 * 60 * 60
+
+
+def test_registered_search_equals_brute_force(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/embeddings.parquet").where("embedding is not null").collect()
+    v = {r.vec_id: np.floor(256 * np.array(r.embedding, float)).astype(int) for r in rows}
+    found = {(r.query_id, r.rank): (r.vec_id, r.score)
+             for r in nearest.nearest_embeddings(spark, sf0001).collect()}
+    queries = [i for i in v if i % 50 == 0]
+    assert len(found) == 5 * len(queries)
+    for q in queries:
+        best = sorted((-int(x @ v[q]), i) for i, x in v.items() if i != q)[:5]
+        assert [found[q, n] for n in range(1, 6)] == [(i, -s) for s, i in best]

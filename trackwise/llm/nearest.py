@@ -1,22 +1,26 @@
 """Exact nearest vectors by inner product, with one safe cutoff per query.
 
-Vectors and queries are dealt to a grid of cells of bounded size, so neither
-side is ever whole in one place. Three phases follow:
-
-1. Every cell gives its k best scores per query, as numbers alone, taken from
-   single-precision products less their largest possible error.
-2. The k-th best of them over all cells is a safe cutoff for the query and
-   goes back to the cells, which collect the vectors that may reach it.
-3. Only those are scored exactly, and the best k are kept; equal scores go to
-   the smaller id.
-
-Components are whole numbers: floor(256 x). Vectors that are null or hold a
-null or non-finite component take no part. Vectors are only compared with
-vectors of the same length. Fewer than k candidates give fewer rows.
+Every vector lies in the cell of its nearest pivot, a randomly drawn vector.
+A query's product with any vector of a cell is at most its product with the
+pivot plus its own length times the cell's radius. Three phases follow:
+
+1. Each query gathers the best scores of the cell that promises most.
+2. The k-th best of them is a safe cutoff. It goes to all cells, and those that
+   cannot reach it are skipped.
+3. The others score the vectors that may reach the cutoff exactly. The best k are
+   kept; equal scores go to the smaller id.
+
+Cells with very many vectors are split, and queries come in blocks, so neither
+side is ever whole in one place. Components are whole numbers: floor(256 x).
+Vectors that are null or hold a null or non-finite component take no part.
+Vectors are only compared with vectors of the same length. Fewer than k
+candidates give fewer rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +29,10 @@ from pyspark.sql import functions as F
 from trackwise.llm.common import read_table, written
 from trackwise.session import ship_package
 
-#: Vectors and queries in a cell, about.
-CELL_VECTORS, CELL_QUERIES = 8192, 1024
+#: Vectors in a cell, about, and at most as many pivots, which go to every task.
+CELL_VECTORS, MOST_PIVOTS = 1024, 4096
+#: Vectors and queries that meet in one place, at most about.
+PART_VECTORS, PART_QUERIES = 8192, 8192
 
 
 def whole_vectors(df: DataFrame) -> DataFrame:
@@ -38,70 +44,119 @@ def whole_vectors(df: DataFrame) -> DataFrame:
         "vec_id", F.transform(x, lambda c: F.floor(c * 256).cast("double")).alias("v"))
 
 
-def _rough(queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Single-precision products and the most they can be off, per query."""
-    product = queries.astype(np.float32) @ vectors.astype(np.float32).T
-    size = (np.linalg.norm(queries, axis=1)
-            * (np.linalg.norm(vectors, axis=1).max() if len(vectors) else 0))
-    return product.astype(np.float64), size * (queries.shape[1] + 3) * 2.0 ** -23
-
-
-def _matrix(part: pd.DataFrame) -> np.ndarray:
-    return np.array(part["v"].tolist(), np.float64).reshape(len(part), -1)
-
-
-def _local_scores(k: int):
-    def scores(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if not len(vectors) or not len(queries):
-            return pd.DataFrame({"query_id": [], "low": []})
-        found, error = _rough(_matrix(queries), _matrix(vectors))
-        found[queries["vec_id"].to_numpy()[:, None] == vectors["vec_id"].to_numpy()] = -np.inf
-        take = min(k, found.shape[1])
-        best = np.partition(found, found.shape[1] - take, axis=1)[:, -take:] - error[:, None]
-        rows = pd.DataFrame({"query_id": np.repeat(queries["vec_id"].to_numpy(), take),
-                             "low": best.ravel()})
-        return rows[np.isfinite(rows["low"])]
-    return scores
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.array(vectors.tolist(), np.float64).reshape(len(vectors), -1)
+
+
+class Cells:
+    """Pivots with the radius and the number of parts of their cells."""
+
+    def __init__(self, pivots: list[list[float]]):
+        self.of_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        lengths = np.array([len(p) for p in pivots])
+        for n in set(lengths.tolist()):
+            own = np.flatnonzero(lengths == n)
+            self.of_length[n] = own, np.array([pivots[i] for i in own], np.float64)
+        # The last cell is for vectors whose length no pivot has.
+        self.radius, self.parts = np.full(len(pivots) + 1, np.inf), np.ones(len(pivots) + 1, int)
+
+    def place(self, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest pivot of vectors of one length, and the distance to it."""
+        if v.shape[1] not in self.of_length:
+            return np.full(len(v), len(self.radius) - 1), np.full(len(v), np.inf)
+        own, pivots = self.of_length[v.shape[1]]
+        near = ((pivots ** 2).sum(axis=1) - 2 * v @ pivots.T).argmin(axis=1)
+        return own[near], np.linalg.norm(v - pivots[near], axis=1)
+
+    def reachable(self, q: np.ndarray, cutoff: float | None) -> list[int]:
+        """Cells that may hold a product of ``cutoff`` or more; without one, the most promising."""
+        if len(q) not in self.of_length:
+            return [len(self.radius) - 1]
+        own, pivots = self.of_length[len(q)]
+        most = pivots @ q + np.linalg.norm(q) * self.radius[own]
+        if cutoff is None:
+            return [int(own[most.argmax()])]
+        return own[most * (1 + 1e-9 * np.sign(most)) + 1e-6 >= cutoff].tolist()
+
+
+def make_cells(vectors: DataFrame) -> tuple[DataFrame, Cells]:
+    """The vectors with their ``cell``, written, and the cells."""
+    number = min(MOST_PIVOTS, max(1, vectors.count() // CELL_VECTORS))
+    cells = Cells([r.v for r in vectors.orderBy(F.xxhash64("vec_id", F.lit("pivot")), "vec_id")
+                   .limit(number).collect()])
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for _, same in b.groupby(b["v"].map(len)):
+                cell, far = cells.place(_matrix(same["v"]))
+                yield same.assign(cell=cell, far=far)
+
+    table = written(vectors.mapInPandas(
+        place, "vec_id long, v array<double>, cell int, far double"), "cells")
+    for r in table.groupBy("cell").agg(F.max("far").alias("far"), F.count("*").alias("n")).collect():
+        cells.radius[r.cell], cells.parts[r.cell] = r.far * (1 + 1e-9), -(-r.n // PART_VECTORS)
+    return table, cells
 
 
 def _exact_scores(k: int):
+    """The best ``k`` vectors of one part of a cell that reach each query's cutoff."""
     def scores(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         ids, found = vectors["vec_id"].to_numpy(), [(0, 0, 0)][:0]
         if len(vectors) and len(queries):
-            v, q = _matrix(vectors), _matrix(queries)
-            rough, error = _rough(q, v)
-            for i, (query, cutoff) in enumerate(zip(queries["vec_id"], queries["cutoff"])):
-                enough = np.flatnonzero((rough[i] + error[i] >= cutoff) & (ids != query))
-                score = (v[enough].astype(np.int64) * q[i].astype(np.int64)).sum(axis=1)
+            v, q = _matrix(vectors["v"]), _matrix(queries["v"])
+            low, whole = v.astype(np.float32), v.astype(np.int64)
+            # The most that single-precision products can be off.
+            error = (np.linalg.norm(v, axis=1).max() * np.linalg.norm(q, axis=1)
+                     * (v.shape[1] + 3) * 2.0 ** -23)
+            cutoffs = queries["cutoff"].fillna(-np.inf)
+            for i, (query, cutoff) in enumerate(zip(queries["vec_id"], cutoffs)):
+                rough = low @ q[i].astype(np.float32)
+                if len(rough) > k:
+                    # Its own vector may be among the best.
+                    cutoff = max(cutoff, np.partition(rough, -k - 1)[-k - 1] - error[i])
+                enough = np.flatnonzero((rough + error[i] >= cutoff) & (ids != query))
+                score = whole[enough] @ q[i].astype(np.int64)
                 best = np.lexsort((ids[enough], -score))[:k]
                 found += [(query, ids[enough[j]], score[j]) for j in best]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
     return scores
 
 
+def compare(table: DataFrame, cells: Cells, queries: DataFrame, k: int, blocks: int,
+            all_cells: bool) -> DataFrame:
+    """Each query's best ``k`` in every cell it visits: all that may reach its cutoff, or one."""
+    def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield b.assign(cell=[cells.reachable(np.array(v), cutoff if all_cells else None)
+                                 for v, cutoff in zip(b["v"], b["cutoff"].fillna(-np.inf))])
+
+    last_part = (F.element_at(F.lit(cells.parts), F.col("cell") + 1) - 1).cast("int")
+    block = F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(blocks))
+    visiting = (queries.mapInPandas(visits, "vec_id long, v array<double>, cutoff double, cell array<int>")
+                .withColumn("cell", F.explode("cell")).withColumn("block", block)
+                .withColumn("part", F.explode(F.sequence(F.lit(0), last_part))))
+    own_part = F.pmod(F.xxhash64("vec_id"), last_part + 1).cast("int")
+    held = (table.withColumn("part", own_part)
+            .withColumn("block", F.explode(F.sequence(*[F.lit(n).cast("long") for n in (0, blocks - 1)]))))
+    # Only cells that a query visits are gathered.
+    held = held.join(visiting.select("cell", "block").distinct(), ["cell", "block"], "left_semi")
+    keys = [F.size("v").alias("size"), "cell", "part", "block"]
+    return held.groupBy(*keys).cogroup(visiting.groupBy(*keys)).applyInPandas(
+        _exact_scores(k), "query_id long, vec_id long, score long")
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest inner products of each query with every vector but its own."""
     ship_package(vectors.sparkSession)
-    rows = max(1, -(-vectors.count() // CELL_VECTORS))
-    columns = max(1, -(-queries.count() // CELL_QUERIES))
-
-    def cells(df: DataFrame, own: str, parts: int, other: str, others: int):
-        return (df.withColumn("size", F.size("v"))
-                .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-                .groupBy("size", F.col("row").cast("long"), F.col("column").cast("long")))
-
-    of_vectors = cells(vectors, "row", rows, "column", columns)
-    low = (of_vectors.cogroup(cells(queries, "column", columns, "row", rows))
-           .applyInPandas(_local_scores(k), "query_id long, low double"))
-    # Each cell gives k numbers at most; the k-th best of all is the cutoff.
-    cutoff = low.groupBy("query_id").agg(
-        F.get(F.sort_array(F.collect_list("low"), asc=False), k - 1).alias("cutoff"))
-    sharp = written(
-        queries.join(cutoff, F.col("query_id") == F.col("vec_id"), "left")
-        .select("vec_id", "v", F.coalesce("cutoff", F.lit(float("-inf"))).alias("cutoff")), "cutoffs")
-    best = (of_vectors.cogroup(cells(sharp, "column", columns, "row", rows))
-            .applyInPandas(_exact_scores(k), "query_id long, vec_id long, score long"))
+    table, cells = make_cells(vectors)
+    blocks = max(1, -(-queries.count() // PART_QUERIES))
+    none = F.lit(None).cast("double")
+    first = compare(table, cells, queries.select("vec_id", "v", none.alias("cutoff")), k, blocks, False)
+    cutoff = first.groupBy("query_id").agg(
+        F.get(F.sort_array(F.collect_list("score"), asc=False), k - 1).alias("cutoff"))
+    sharp = written(queries.join(cutoff, F.col("query_id") == F.col("vec_id"), "left")
+                    .select("vec_id", "v", F.col("cutoff").cast("double")), "cutoffs")
+    best = compare(table, cells, sharp, k, blocks, True)
     order = F.struct((-F.col("score")).alias("s"), F.col("vec_id").alias("id"))
     return (best.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(order)), 1, k)
                                          .alias("top"))

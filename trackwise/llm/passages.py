@@ -1,4 +1,4 @@
-"""Long passages that several documents share, found with a sparse suffix array.
+"""Long passages that several documents share, found through sparse suffixes.
 
 Only suffixes (a text from some word on) at chosen positions are kept: the
 positions where a hash of the next words is smallest in its surroundings.
