@@ -85,6 +85,17 @@ def test_tracker_training_and_predictions(spark, sf001, tmp_path):
     assert math.isclose(r["avg_confidence"], sum(conf) / 18)
 
 
+def test_trained_model_ranks_descriptions(spark, sf01, tmp_path):
+    """With a few hundred validation rows these fields can be told from the description."""
+    train, _ = CJ._split(spark, sf01)
+    path = str(tmp_path / "model")
+    M.save_model(M.train_multilabel(train, reg_param=0.1, max_iter=50), path)
+    found = {r.label: r for r in CJ.train_presence_classifier(
+        spark, sf01, model_path=path, metrics_dir=str(tmp_path / "metrics")).collect()}
+    assert found["Country"].val_rows >= 200
+    assert all(found[x].auc >= 0.75 for x in ("Country", "Vendor", "Value (US$m)"))
+
+
 def test_tune_picks_one(spark, sf001):
     train_val = CJ._split(spark, sf001)
     _, history = CJ.tune(*train_val, candidates=[(0.0, 5), (0.1, 5)])

@@ -149,7 +149,8 @@ def pending_triage_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.pending_calls(enriched_with_state(spark, data_dir))
 
 
-def _unique_long_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_long_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``article_id`` and ``content`` of every article that is long enough to judge, once."""
     articles = _articles(spark, data_dir)
     text = TR.content_column(articles)
     return (articles.select("article_id", col_of(text).alias("content"))
@@ -159,7 +160,7 @@ def _unique_long_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_article_prompts(spark: SparkSession, data_dir: str,
                            template: str = C.EVALUATION_TEMPLATE) -> DataFrame:
     """One relevance prompt per distinct article that is long enough to judge."""
-    return _unique_long_articles(spark, data_dir).select(
+    return unique_long_articles(spark, data_dir).select(
         "article_id", render_prompt(template, content=F.col("content")).alias("prompt"))
 
 
@@ -170,7 +171,7 @@ def render_summary_prompts(spark: SparkSession, data_dir: str,
     relevant = (effective.filter((F.col("call") == "evaluate") & ~F.col("failed"))
                 .filter(parse_verdict(F.col("reply_text")).getField("relevant") == "Y")
                 .select("article_id"))
-    return (_unique_long_articles(spark, data_dir).join(relevant, "article_id", "left_semi")
+    return (unique_long_articles(spark, data_dir).join(relevant, "article_id", "left_semi")
             .select("article_id", render_prompt(template, content=F.col("content")).alias("prompt")))
 
 

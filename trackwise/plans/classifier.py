@@ -66,6 +66,7 @@ def tune(train: DataFrame, val: DataFrame, labels: Sequence[str] = LABELS,
     are featurized once; each candidate then only adds its per-label heads,
     and all candidates are scored and compared in one pass.
     """
+    train, val = train.cache(), val.cache()
     features = M.fit_features(train, labels)
     val_features = features.featurizer.transform(
         val.withColumn(M.MODEL_TEXT, F.col("text").cast("string"))).select(
@@ -82,14 +83,14 @@ def tune(train: DataFrame, val: DataFrame, labels: Sequence[str] = LABELS,
             if f1 > best_f1:
                 best_k, best_f1 = k, f1
     finally:
-        features.rows.unpersist()
-        val_features.unpersist()
+        for table in (features.rows, val_features, train, val):
+            table.unpersist()
     best = M.assemble(features, heads[best_k], candidates[best_k])
     return best, history
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = training_set(spark, data_dir).cache()
+    rows = training_set(spark, data_dir)
     return rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "validation")
 
 

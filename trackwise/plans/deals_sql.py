@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from trackwise.config import LABELS, MISSING_TOKENS, label_slug, tracker_column
+from trackwise.config import LABELS, MISSING_TOKENS, TICK_GROUPS, label_slug, tracker_column
 from trackwise.plans.scores_sql import LATEST_SCORE_PER_ROW_SQL
 from trackwise.plans.sqlbits import in_list, lit, prepared_tracker_sql, q, sigmoid, strip
 
@@ -55,3 +55,24 @@ SELECT s.deal_id, s.label, s.entry_id, s.run_id, {sigmoid('s.logit')} AS confide
 FROM scored s JOIN f ON f.entry_id = s.entry_id AND f.label = s.label
 WHERE NOT f.filled AND NOT isnan(s.logit) AND {sigmoid('s.logit')} > 0.5
 """
+
+_VERSION = "SELECT deal_id, snapshot, k"
+TRACKER_MARKET_REPORT_SQL = f"""
+WITH {FIELDS},
+v AS (SELECT *, min(k) OVER (PARTITION BY deal_id) AS k0 FROM f QUALIFY row_number() OVER (
+    PARTITION BY deal_id, snapshot, label ORDER BY entry_id DESC) = 1),
+d AS ({_VERSION}, k0, 'All' AS dimension, CAST(NULL AS VARCHAR) AS value FROM v WHERE label = 'Region'
+    UNION ALL {_VERSION}, k0, label, v FROM v
+    WHERE label IN ('Region', 'Country', 'Industry', 'Vendor', 'Deal structure')
+    UNION ALL {_VERSION}, k0, label, unnest(CASE WHEN v IS NULL THEN [NULL] ELSE string_split(v, ', ') END)
+    FROM v WHERE label IN {in_list(TICK_GROUPS)}),
+g AS (SELECT d.snapshot, d.k, dimension, value, count(*) AS deals,
+    count(*) FILTER (WHERE d.k = k0) AS new_deals, count(usd) AS priced_deals, sum(usd) AS total_usd_m
+    FROM d JOIN (SELECT deal_id, snapshot, usd FROM v WHERE label = {lit(AMOUNT)}) USING (deal_id, snapshot)
+    GROUP BY ALL),
+s AS (SELECT k, lag(k) OVER (ORDER BY k) AS before FROM (SELECT DISTINCT k FROM v))
+SELECT g.snapshot, g.dimension, g.value, g.deals, g.new_deals, coalesce(p.deals, 0) AS previous_deals,
+    g.priced_deals, g.total_usd_m
+FROM g JOIN s USING (k) LEFT JOIN g AS p ON p.k = s.before AND p.dimension = g.dimension
+    AND p.value IS NOT DISTINCT FROM g.value
+"""
