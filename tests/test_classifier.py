@@ -34,6 +34,19 @@ def test_planted_labels_are_learned(spark, planted):
     assert model.constants["C"] == 0.0
 
 
+def test_fits_hold_only_words_that_tell_texts_apart(spark, planted):
+    model = M.train_multilabel(planted, ["A", "B", "C"], max_iter=5)
+    # w0 to w6, alpha and beta; every text holds 'filler'.
+    assert [s.numFeatures for s in model.pipeline.stages[-2:]] == [9, 9]
+
+
+def test_equal_texts_can_be_trained_on(spark):
+    rows = spark.createDataFrame([("same words", [float(i % 4 == 0)]) for i in range(8)],
+                                 "text string, labels array<double>")
+    scores = M.score_texts(rows, M.train_multilabel(rows, ["A"], max_iter=20), "text").collect()
+    assert all(math.isclose(r["scores"][0], 0.25, abs_tol=1e-3) for r in scores)
+
+
 def test_only_first_tokens_count(spark):
     long_text = " ".join(["pad"] * 600 + ["alpha"])
     df = spark.createDataFrame([(long_text,)], "text string")

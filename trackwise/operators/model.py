@@ -20,7 +20,8 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, SQLTransformer
+from pyspark.ml.feature import (HashingTF, IDF, SQLTransformer, VarianceThresholdSelector,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,15 +53,21 @@ def tokens_expr(text: str, max_tokens: int = 512) -> Column:
 
 def featurizer(text_col: str = MODEL_TEXT, max_tokens: int = 512,
                num_features: int = DEFAULT_FEATURES) -> Pipeline:
-    """Tokens -> hashed term frequencies -> IDF, as a savable ML pipeline."""
+    """Tokens -> hashed term frequencies -> IDF -> varying features, as a savable ML pipeline.
+
+    A feature with one value on all training rows has no weight in any fit.
+    Without them a fit's steps hold as many numbers as the training texts
+    have different words, not one for each of ``num_features``.
+    """
     # SQL string literals unescape backslashes, so the pattern's are doubled.
     pattern = TOKEN_PATTERN.replace("\\", "\\\\")
     tokenize = SQLTransformer(statement=(
         f"SELECT *, slice(regexp_extract_all(lower(`{text_col}`), '{pattern}', 0), 1, "
         f"{max_tokens}) AS _tokens FROM __THIS__"))
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
-    idf = IDF(inputCol="_tf", outputCol=FEATURES)
-    return Pipeline(stages=[tokenize, tf, idf])
+    idf = IDF(inputCol="_tf", outputCol="_tfidf")
+    varying = VarianceThresholdSelector(featuresCol="_tfidf", outputCol=FEATURES)
+    return Pipeline(stages=[tokenize, tf, idf, varying])
 
 
 def featurize_text(df: DataFrame, text_col: str = "text", max_tokens: int = 512,
@@ -91,6 +98,9 @@ def fit_features(train: DataFrame, labels: Sequence[str] = LABELS, text_col: str
     """
     train = train.withColumn(MODEL_TEXT, F.col(text_col).cast("string"))
     feat_model = featurizer(MODEL_TEXT, max_tokens, num_features).fit(train)
+    if not feat_model.stages[-1].selectedFeatures:  # all texts alike: a fit needs some feature
+        feat_model = PipelineModel([*feat_model.stages[:-1], VectorAssembler(
+            inputCols=["_tfidf"], outputCol=FEATURES)])
     n = len(labels)
     rows = feat_model.transform(train).select(
         FEATURES, *[F.col(labels_col)[i].alias(f"_y{i}") for i in range(n)]).cache()
