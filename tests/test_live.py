@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import sys
 import uuid
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -88,6 +90,23 @@ def test_live_triage_outcomes_and_calls(spark, tmp_path):
     assert len(os.listdir(folder)) == 6
 
 
+def test_encoder_holds_few_texts_at_once():
+    held = []
+
+    class LengthTokenizer:
+        """Made up for the test: one token, the text's length."""
+
+        def encode_batch(self, texts):
+            held.append(len(texts))
+            return [SimpleNamespace(ids=[len(t)], attention_mask=[1]) for t in texts]
+
+    texts = [None if i % 10 == 0 else "x" * (i % 7) for i in range(1000)]
+    out = pd.concat(EN.encode_in_slices(LengthTokenizer(), iter([pd.Series(texts)])))
+    assert [None if x is None else x.tolist() for x in out["input_ids"]] == [
+        None if t is None else [len(t)] for t in texts]
+    assert max(held) <= EN.ENCODED_AT_ONCE and sum(held) == 900
+
+
 def test_encode_and_score_do_not_depend_on_batching(spark, sf001):
     path = EN.default_tokenizer_file()
     if path is None:
