@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import uuid
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from trackwise.operators import model as M
@@ -40,6 +42,44 @@ def test_fits_hold_only_words_that_tell_texts_apart(spark, planted):
     assert [s.numFeatures for s in model.pipeline.stages[-2:]] == [9, 9]
 
 
+def next_job(spark) -> int:
+    """The number Spark gives to a job that starts now."""
+    sc, group = spark.sparkContext, uuid.uuid4().hex
+    sc.setJobGroup(group, "")
+    try:
+        sc.parallelize([1], 1).count()
+        return sc.statusTracker().getJobIdsForGroup(group)[0]
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_more_labels_do_not_report_more_steps(spark, planted):
+    """Each job of a fit reports to the driver; labels that are fitted together share them."""
+    def jobs(n: int) -> int:
+        rows = planted.withColumn("labels", F.array_repeat(F.col("labels")[0], n))
+        features = M.fit_features(rows, [f"L{i}" for i in range(n)])
+        first = next_job(spark)
+        M.fit_heads(features, [(0.1, 5), (0.1, 10)])
+        return next_job(spark) - first
+
+    assert jobs(6) == jobs(1)
+
+
+@pytest.mark.parametrize("setting", [(0.0, 10), (0.01, 50), (0.1, 3)])
+def test_weights_are_those_of_spark_ml(spark, planted, setting):
+    # Labels that the words tell only in part, so that weights stay finite.
+    rows = planted.withColumn("labels", F.array(*[
+        F.when(F.col("id") % m == 0, 1 - F.col("labels")[i]).otherwise(F.col("labels")[i])
+        for i, m in ((0, 5), (1, 7))]))
+    features = M.fit_features(rows, ["A", "B"])
+    heads = M.fit_heads(features, [(0.0, 20), setting])[1]
+    for i, head in heads.items():
+        alone = LogisticRegression(featuresCol=M.FEATURES, labelCol=f"_y{i}", regParam=setting[0],
+                                   maxIter=setting[1], family="binomial").fit(features.rows)
+        assert head.intercept == pytest.approx(alone.intercept, abs=1e-6)
+        assert head.coefficients.toArray() == pytest.approx(alone.coefficients.toArray(), abs=1e-6)
+
+
 def test_equal_texts_can_be_trained_on(spark):
     rows = spark.createDataFrame([("same words", [float(i % 4 == 0)]) for i in range(8)],
                                  "text string, labels array<double>")

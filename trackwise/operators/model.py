@@ -6,27 +6,29 @@ its own binary logistic regression, so labels are independent and scores
 need not sum to 1. A label that is constant on the training rows is scored
 as that constant without a fit.
 
-Features are computed once and cached; the per-label fits are independent
-Spark jobs submitted from a small thread pool, so they share the cluster
-instead of running one after another.
+Features are computed once and cached; all labels are fitted together, so
+each pass over the rows serves every one of them.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import (HashingTF, IDF, SQLTransformer, VarianceThresholdSelector,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwise.config import LABELS, TICK_GROUPS
+from trackwise.operators.logistic import fit_logistic
 
 TOKEN_PATTERN = r"(?U)\w+"
 FEATURES = "_features"
@@ -124,34 +126,30 @@ def fit_heads(features: TrainingFeatures, settings: Sequence[tuple[float, int]],
               parallelism: int | None = None) -> list[dict[int, object]]:
     """One logistic regression per (setting, non-constant label).
 
-    Every fit is its own Spark job over the cached feature rows; a bounded
-    thread pool keeps several in flight at once (by default twice the
-    cluster's default parallelism, at most 16), since one small fit is
-    bound by job latency and cannot keep the cores busy.
+    All are fitted together over the cached feature rows, in steps of at most
+    ``parallelism`` tasks.
     """
-    tasks = [(k, i) for k in range(len(settings)) for i in features.to_fit]
-    if parallelism is None:
-        parallelism = min(16, 2 * features.rows.sparkSession.sparkContext.defaultParallelism)
-
-    def fit(task: tuple[int, int]):
-        k, i = task
-        reg, iters = settings[k]
+    labels = [f"_y{i}" for i in features.to_fit]
+    fitted = fit_logistic(features.rows, FEATURES, labels, settings, parallelism)
+    heads: list[dict[int, object]] = [{} for _ in settings]
+    for (k, at), (coefficients, intercept) in fitted.items():
+        i, (reg, iters) = features.to_fit[at], settings[k]
         lr = LogisticRegression(featuresCol=FEATURES, labelCol=f"_y{i}", maxIter=iters,
                                 regParam=reg, family="binomial", probabilityCol=f"_prob{i}",
                                 rawPredictionCol=f"_raw{i}", predictionCol=f"_pred{i}")
-        fitted = lr.fit(features.rows)
-        # Its training summary holds the session, which cannot go to tasks after an observation.
-        none = features.rows.sparkSession.sparkContext._jvm.scala.Option.apply(None)
-        fitted._java_obj.setSummary(none)
-        return task, fitted
-
-    heads: list[dict[int, object]] = [{} for _ in settings]
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks) or 1))) as pool:
-        for (k, i), fitted in pool.map(fit, tasks):
-            heads[k][i] = fitted
+        heads[k][i] = logistic_model(features.rows.sparkSession, lr, coefficients, intercept)
     return heads
 
 
+def logistic_model(spark: SparkSession, settings: LogisticRegression, coefficients: np.ndarray,
+                   intercept: float) -> LogisticRegressionModel:
+    """A Spark ML model with the given weights and the estimator's columns and settings."""
+    # PySpark has no constructor for it.
+    java = spark.sparkContext._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+        settings.uid, _py2java(spark.sparkContext, Vectors.dense(coefficients)), intercept)
+    return settings._copyValues(LogisticRegressionModel(java))
+
+
 def assemble(features: TrainingFeatures, heads: dict[int, object], setting: tuple[float, int],
              groups: Mapping[str, Sequence[str]] = TICK_GROUPS, max_tokens: int = 512,
              num_features: int = DEFAULT_FEATURES) -> PresenceModel:

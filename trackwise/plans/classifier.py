@@ -32,7 +32,7 @@ CANDIDATES: tuple[tuple[float, int], ...] = (
 
 
 # Bumped whenever features or training change, so older saved models are not reused.
-MODEL_FORMAT = 3
+MODEL_FORMAT = 4
 
 
 def default_model_path(spark: SparkSession, data_dir: str) -> str:
